@@ -22,6 +22,11 @@ from quoteflow.session import new_work_dir
 from quoteflow.sources import archive
 from quoteflow.sources.tables import write_table
 from quoteflow.operators.upsert import merge_latest
+from quoteflow.sources.raw import SCHEMAS
+from quoteflow.streaming.ingest import read_raw_items, start_archive_ingest
+from quoteflow.streaming.prices import read_price_table, start_price_upsert
+from quoteflow.streaming.sentiment import read_daily_sentiment, start_sentiment
+from quoteflow.streaming.sources import file_stream
 
 DEFAULT_CUTOFF = dt.datetime(2025, 12, 1, 0, 0, 0)
 
@@ -431,6 +436,31 @@ def raw_price_upsert(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{work}/price_rows")
 
 
+# Streaming.
+def price_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the price deliveries into the keyed raw price table; read it."""
+    work = new_work_dir(spark, "price_stream")
+    stream = file_stream(spark, root, SCHEMAS["price_rows"], "price_rows.parquet")
+    start_price_upsert(stream, f"{work}/table", f"{work}/checkpoint")
+    return read_price_table(spark, f"{work}/table")
+
+
+def sentiment_stream_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the news deliveries into daily sentiment; read the result."""
+    work = new_work_dir(spark, "sentiment_stream")
+    stream = file_stream(spark, root, SCHEMAS["news_rows"], "news_rows.parquet")
+    start_sentiment(stream, f"{work}/out", f"{work}/checkpoint")
+    return read_daily_sentiment(spark, f"{work}/out")
+
+
+def archive_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landed documents into raw rows; read the resolved rows."""
+    work = new_work_dir(spark, "archive_stream")
+    stream = file_stream(spark, root, SCHEMAS["payloads"], "payloads.parquet")
+    start_archive_ingest(stream, f"{work}/out", f"{work}/checkpoint")
+    return read_raw_items(spark, f"{work}/out")
+
+
 # Analytics.
 def computed_rsi(spark: SparkSession, root: str) -> DataFrame:
     """14-period RSI computed from closes."""
