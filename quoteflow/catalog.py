@@ -38,6 +38,21 @@ class MarketData:
             df = df.where(F.col("loaded_at") < F.lit(self.loaded_before).cast("timestamp"))
         return df
 
+    def materialize(self, name: str, path: str, sort_by: tuple[str, ...] = ()) -> DataFrame:
+        """Write model ``name`` to ``path`` and use the written table from now on.
+
+        A model read by several branches of one plan (staged prices feed the
+        metrics, the as-of joins, the calendar and the ETF returns) is then
+        computed once; the written table also cuts the lineage, so a lost
+        executor recomputes from it rather than from the raw inputs.
+        """
+        df = getattr(self, name)
+        out = df.sortWithinPartitions(*sort_by) if sort_by else df
+        out.write.mode("overwrite").parquet(path)
+        written = self.spark.read.schema(df.schema).parquet(path)
+        self.__dict__[name] = written
+        return written
+
     # Raw inputs.
     @cached_property
     def price_rows(self) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quoteflow.catalog import MarketData
 from quoteflow.plans import analytics, history, payloads, prices, quality, reports, staging
 from quoteflow.plans.ingest import run_ingest
+from quoteflow.plans.refresh import refresh
 from quoteflow.plans.contracts import CONTRACTS, DIM_DATE, DIM_SECURITY, conform, contract_differences, require_contract
 from quoteflow.plans.publish import merge_fact, read_fact, write_fact
 from quoteflow.session import new_work_dir
@@ -170,12 +171,19 @@ def dim_security(spark: SparkSession, root: str) -> DataFrame:
     return published
 
 
+def _with_staged_prices(spark: SparkSession, root: str, work: str) -> MarketData:
+    """Market data whose staged prices are written once and shared."""
+    md = _data(spark, root)
+    md.materialize("stage_prices", f"{work}/stage_prices", ("symbol", "date"))
+    return md
+
+
 def daily_fact(spark: SparkSession, root: str) -> DataFrame:
     """The flagship fact: contract-checked, written by month, read back."""
-    md = _data(spark, root)
-    path = new_work_dir(spark, "daily_fact")
-    write_fact(md.daily_fact, path)
-    return read_fact(spark, path)
+    work = new_work_dir(spark, "daily_fact")
+    md = _with_staged_prices(spark, root, work)
+    write_fact(md.daily_fact, f"{work}/fact")
+    return read_fact(spark, f"{work}/fact")
 
 
 def fact_incremental_merge(spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
@@ -359,11 +367,10 @@ def gate_checks(md: MarketData) -> dict[str, DataFrame]:
 def _materialised(spark: SparkSession, root: str) -> MarketData:
     """Market data whose fact is written once and read back, so the checks
     and marts that all read it do not recompute its plan."""
-    md = _data(spark, root)
-    path = new_work_dir(spark, "fact")
-    write_fact(md.daily_fact, path)
-    fact = read_fact(spark, path)
-    md.__dict__["daily_fact"] = fact
+    work = new_work_dir(spark, "fact")
+    md = _with_staged_prices(spark, root, work)
+    write_fact(md.daily_fact, f"{work}/fact")
+    md.__dict__["daily_fact"] = read_fact(spark, f"{work}/fact")
     return md
 
 
@@ -436,6 +443,22 @@ def raw_price_upsert(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{work}/price_rows")
 
 
+def daily_refresh(spark: SparkSession, root: str, run_ts: dt.datetime | None = None) -> DataFrame:
+    """One scheduled run over the tables under ``root``; returns the run report.
+
+    ``run_ts`` defaults to the schedule's next 06:00 UTC slot after the latest
+    load into the price table, so the documents ingested by this run are the
+    newest version of every key they touch.
+    """
+    if run_ts is None:
+        latest = _data(spark, root).price_rows.agg(F.max("loaded_at")).first()[0]
+        if latest is None:
+            latest = dt.datetime.now(dt.UTC).replace(tzinfo=None)
+        slot = dt.datetime(latest.year, latest.month, latest.day, 6, 0, 0)
+        run_ts = slot if slot > latest else slot + dt.timedelta(days=1)
+    return refresh(spark, root, new_work_dir(spark, "daily_refresh"), run_ts, gate_checks)
+
+
 # Streaming.
 def price_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Stream the price deliveries into the keyed raw price table; read it."""
