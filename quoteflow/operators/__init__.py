@@ -6,5 +6,6 @@ series; the market models in ``quoteflow.plans`` are compositions of them.
 
 from quoteflow.operators.dedupe import latest_per_key, top_n_per_key
 from quoteflow.operators.asof import asof_join
+from quoteflow.operators.joins import bounded_broadcast
 
-__all__ = ["latest_per_key", "top_n_per_key", "asof_join"]
+__all__ = ["latest_per_key", "top_n_per_key", "asof_join", "bounded_broadcast"]

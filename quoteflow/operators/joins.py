@@ -1,0 +1,28 @@
+"""Broadcasting a join side only after its size has been checked.
+
+A broadcast side is copied whole to every executor, so it must be small at
+any data volume.  ``bounded_broadcast`` counts at most ``max_rows + 1`` rows
+of the side (a cheap job, since the limit stops each task early) and hints the
+broadcast only when the side is within the bound; beyond it the side is
+returned unhinted and the planner falls back to a shuffle join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# One row per calendar day: 1,000,000 rows cover more than 2,700 years.
+CALENDAR_ROWS = 1_000_000
+# One row per sector or per listed symbol.
+REFERENCE_ROWS = 1_000_000
+
+
+def within_rows(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows."""
+    return F.broadcast(df) if within_rows(df, max_rows) else df

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteflow.functions import period_start
+from quoteflow.operators.joins import CALENDAR_ROWS, bounded_broadcast
 
 # The per-symbol kernels below run in Python workers.  Shipping this module's
 # functions by value lets executors run them without the package installed.
@@ -194,14 +195,14 @@ def rolling_beta(metrics: DataFrame, index_symbol: str = DEFAULT_INDEX, rows: in
     """Rolling one-year beta of each symbol's daily returns against an index.
 
     The index series is one row per trading day, so it is broadcast to every
-    symbol's rows; the covariance and variance are sliding-frame aggregates
+    symbol's rows once its size is checked; the covariance and variance are sliding-frame aggregates
     over the pairs where both returns exist.
     """
     idx = metrics.where(F.col("symbol") == index_symbol).select(
         "date", F.col("daily_return").alias("_ix")
     )
     others = metrics.where(F.col("symbol") != index_symbol).select("symbol", "date", "daily_return")
-    paired = others.join(F.broadcast(idx), "date", "left")
+    paired = others.join(bounded_broadcast(idx, CALENDAR_ROWS), "date", "left")
     both = F.col("daily_return").isNotNull() & F.col("_ix").isNotNull()
     s = F.when(both, F.col("daily_return"))
     x = F.when(both, F.col("_ix"))

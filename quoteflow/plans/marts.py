@@ -14,6 +14,7 @@ from quoteflow.functions import (
     relative_change,
 )
 from quoteflow.operators.dedupe import latest_row_per_key
+from quoteflow.operators.joins import CALENDAR_ROWS, REFERENCE_ROWS, bounded_broadcast
 from quoteflow.plans.contracts import DIM_DATE, DIM_SECURITY, FACT, conform
 from quoteflow.plans.prices import VOL_LONG_ROWS, etf_returns
 
@@ -77,7 +78,7 @@ def sector_performance(
         active_symbols(watchlist), "symbol", "left_semi"
     )
     sectors = latest_overviews.select("symbol", "sector")
-    etf_map = F.broadcast(sector_etfs.select("sector", "etf_symbol"))
+    etf_map = bounded_broadcast(sector_etfs.select("sector", "etf_symbol"), REFERENCE_ROWS)
     with_sector = base.join(sectors, "symbol", "left").join(etf_map, "sector", "left")
     etf = etf_returns(staged_prices, sector_etfs).withColumnRenamed("etf_daily_return", "sector_return")
     out = with_sector.join(etf, ["etf_symbol", "date"], "left")
@@ -98,8 +99,10 @@ def daily_fact(
 
     Every enrichment is a left lookup on (symbol, date), so the row count
     equals the active symbols' price rows; macro is looked up on date alone
-    and is at most one row per day, so it is broadcast.
+    and holds at most one row per day, so it is broadcast once its size is
+    checked.
     """
+    macro_side = bounded_broadcast(macro.select("date", "real_gdp", "inflation", "unemployment"), CALENDAR_ROWS)
     base = metrics.join(active_symbols(watchlist), "symbol", "left_semi")
     keys = ["symbol", "date"]
     joined = (
@@ -123,7 +126,7 @@ def daily_fact(
             keys,
             "left",
         )
-        .join(F.broadcast(macro.select("date", "real_gdp", "inflation", "unemployment")), "date", "left")
+        .join(macro_side, "date", "left")
     )
     out = joined.withColumn("article_count", F.coalesce("article_count", F.lit(0)).cast("int"))
     return conform(out, FACT)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quoteflow.functions import log_ratio, relative_change
 from quoteflow.operators.dedupe import top_n_per_key
+from quoteflow.operators.joins import REFERENCE_ROWS, bounded_broadcast
 
 # Rows in the rolling frames.
 YEAR_ROWS = 252
@@ -57,10 +58,10 @@ def price_metrics(staged_prices: DataFrame, price: str = "close") -> DataFrame:
 def etf_returns(staged_prices: DataFrame, sector_etfs: DataFrame) -> DataFrame:
     """Daily return of each mapped sector ETF on its own price rows.
 
-    The sector map is a fixed-size seed (one row per sector), so it is
-    broadcast for the semi join.
+    The sector map is a seed of one row per sector; it is broadcast for the
+    semi join once its size is checked.
     """
-    etfs = F.broadcast(sector_etfs.select(F.col("etf_symbol").alias("symbol")).distinct())
+    etfs = bounded_broadcast(sector_etfs.select(F.col("etf_symbol").alias("symbol")).distinct(), REFERENCE_ROWS)
     rows = staged_prices.join(etfs, "symbol", "left_semi")
     w = by_symbol()
     out = rows.select(
