@@ -8,11 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows clustered by the partition columns for the write.
+
+    A rebalance rather than a plain repartition: adaptive execution splits a
+    partition value that holds a large share of the rows (a hot month in an
+    incremental load) over several tasks and merges small ones, so no task
+    writes an unbounded folder alone.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> None:
     """Fully rebuild a table at ``path`` (optionally partitioned and sorted)."""
     out = df
     if partition_by:
-        out = out.repartition(*partition_by)
+        out = _clustered(out, partition_by)
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
     writer = out.write.mode("overwrite")
@@ -23,7 +34,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), sort
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str] = ()) -> None:
     """Replace only the partitions present in ``df`` (dynamic overwrite)."""
-    out = df.repartition(*partition_by)
+    out = _clustered(df, partition_by)
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
     (
