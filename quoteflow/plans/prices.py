@@ -75,16 +75,16 @@ def etf_returns(staged_prices: DataFrame, sector_etfs: DataFrame) -> DataFrame:
 def trading_calendar(staged_prices: DataFrame) -> DataFrame:
     """Distinct price dates over all symbols, with the symbols priced and bounds.
 
-    The calendar holds at most one row per day of the span, so its bounds come
-    from a window over that bounded set rather than a cross join.
+    The bounds are scalar subqueries over the day aggregate: each is reduced
+    to one value and attached to every day as a constant, so no single task
+    sees the whole calendar and no join is needed.
     """
     days = staged_prices.groupBy("date").agg(F.count(F.lit(1)).alias("symbols_priced"))
-    everything = Window.partitionBy(F.lit(0))
     return days.select(
         "date",
         "symbols_priced",
-        F.min("date").over(everything).alias("first_date"),
-        F.max("date").over(everything).alias("last_date"),
+        days.agg(F.min("date")).scalar().alias("first_date"),
+        days.agg(F.max("date")).scalar().alias("last_date"),
     )
 
 
