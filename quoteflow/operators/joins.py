@@ -23,6 +23,12 @@ def within_rows(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows."""
-    return F.broadcast(df) if within_rows(df, max_rows) else df
+def bounded_broadcast(df: DataFrame, max_rows: int, counted: DataFrame | None = None) -> DataFrame:
+    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows.
+
+    ``counted`` may name a cheaper frame known to hold at least as many rows
+    as ``df`` (the calendar a one-row-per-day side is built on); it is
+    counted instead of ``df``.
+    """
+    bound = df if counted is None else counted
+    return F.broadcast(df) if within_rows(bound, max_rows) else df

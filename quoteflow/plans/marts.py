@@ -94,15 +94,19 @@ def daily_fact(
     fundamentals: DataFrame,
     earnings: DataFrame,
     macro: DataFrame,
+    calendar: DataFrame | None = None,
 ) -> DataFrame:
     """One row per active symbol and price date with every enrichment.
 
     Every enrichment is a left lookup on (symbol, date), so the row count
     equals the active symbols' price rows; macro is looked up on date alone
-    and holds at most one row per day, so it is broadcast once its size is
-    checked.
+    and holds at most one row per trading day, so it is broadcast once its
+    size is checked (on ``calendar``, the distinct price dates it is built on,
+    when given).
     """
-    macro_side = bounded_broadcast(macro.select("date", "real_gdp", "inflation", "unemployment"), CALENDAR_ROWS)
+    macro_side = bounded_broadcast(
+        macro.select("date", "real_gdp", "inflation", "unemployment"), CALENDAR_ROWS, calendar
+    )
     base = metrics.join(active_symbols(watchlist), "symbol", "left_semi")
     keys = ["symbol", "date"]
     joined = (
