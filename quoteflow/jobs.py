@@ -317,6 +317,17 @@ def check_ohlc(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_ohlc(_data(spark, root).stage_prices)
 
 
+def check_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Staged bars whose volume is missing or negative."""
+    return quality.check_volume(_data(spark, root).stage_prices)
+
+
+def check_accepted_sectors(spark: SparkSession, root: str) -> DataFrame:
+    """Latest overview sectors missing from the sector map, with row counts."""
+    md = _data(spark, root)
+    return quality.check_accepted_sectors(md.latest_overview, md.sector_etfs)
+
+
 def check_no_future_dates(spark: SparkSession, root: str, as_of: dt.date = quality.DEFAULT_AS_OF) -> DataFrame:
     """Fact rows dated after ``as_of``."""
     return quality.check_no_future_dates(_data(spark, root).daily_fact, as_of)

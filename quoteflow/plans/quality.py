@@ -129,6 +129,23 @@ def check_ohlc(staged_prices: DataFrame) -> DataFrame:
     return staged_prices.where(bad).select("symbol", "date", "open", "high", "low", "close")
 
 
+def check_volume(staged_prices: DataFrame) -> DataFrame:
+    """Bars with a missing or negative volume: (rule, symbol, date, volume)."""
+    v = F.col("volume")
+    rule = F.when(v.isNull(), F.lit("volume_present")).when(v < 0, F.lit("volume_nonneg"))
+    flagged = staged_prices.select(rule.alias("rule"), "symbol", "date", v.cast("double").alias("volume"))
+    return flagged.where(F.col("rule").isNotNull())
+
+
+def check_accepted_sectors(latest_overviews: DataFrame, sector_etfs: DataFrame) -> DataFrame:
+    """Sectors of the latest overviews that the sector map does not list.
+
+    Such symbols get no sector ETF return in the fact; the map is matched by
+    exact text, so a renamed sector shows up here.
+    """
+    return orphans(latest_overviews, "sector", sector_etfs, "sector", "sector")
+
+
 def check_no_future_dates(fact: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Fact rows dated after ``as_of``."""
     return fact.where(F.col("date") > F.lit(as_of)).select("symbol", "date")

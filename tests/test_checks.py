@@ -121,3 +121,20 @@ def test_gate_fails_on_any_finding_and_never_on_freshness(spark):
         "empty": (0, "pass"),
         "source_freshness": (0, "error"),
     }
+
+
+def test_volume_check_flags_missing_and_negative(spark):
+    rows = [("A", D1, 100.0), ("A", D2, None), ("B", D1, -5.0), ("B", D2, 0.0)]
+    prices = spark.createDataFrame(rows, "symbol string, date date, volume double")
+    got = sorted((r["rule"], r["symbol"], r["date"]) for r in quality.check_volume(prices).collect())
+    assert got == [("volume_nonneg", "B", D1), ("volume_present", "A", D2)]
+
+
+def test_accepted_sectors_lists_unmapped_sectors(spark):
+    overviews = spark.createDataFrame(
+        [("A", "TECHNOLOGY"), ("B", "Technology"), ("C", None), ("D", "TECHNOLOGY")],
+        "symbol string, sector string",
+    )
+    etfs = spark.createDataFrame([("XLK", "TECHNOLOGY")], "etf_symbol string, sector string")
+    got = [(r["value"], r["occurrences"]) for r in quality.check_accepted_sectors(overviews, etfs).collect()]
+    assert got == [("Technology", 1)]
