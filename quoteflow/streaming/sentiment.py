@@ -5,8 +5,8 @@ Stage one is a streaming aggregation keeping the latest delivery per
 Each micro-batch then appends the changed articles to an article log
 partitioned by publication date, and recomputes only the (symbol, date) days
 the batch touched: the new days of changed articles and the days they left.
-Those days are re-aggregated from the latest version of every logged article
-and written as the batch's daily rows; a day that lost all its articles is
+Those days are re-aggregated from the latest version of every article with a
+logged version on them, and written as the batch's daily rows; a day that lost all its articles is
 written with count 0 and dropped by readers.
 """
 
@@ -23,14 +23,34 @@ ARTICLE_KEY = ["symbol", "url"]
 DAY_KEY = ["symbol", "date"]
 
 
-def _latest_articles(spark: SparkSession, log_root: str, before_batch: int | None = None) -> DataFrame | None:
+def _latest_articles(
+    spark: SparkSession, log_root: str, keys: DataFrame, before_batch: int | None = None
+) -> DataFrame | None:
+    """The newest logged version of each article in ``keys`` (symbol, url).
+
+    Only the versions of those articles are shuffled for the ranking, so a
+    micro-batch costs a scan of the log's key columns plus the articles it
+    touches, not a shuffle of the whole log.
+    """
     if not exists(spark, log_root):
         return None
     log = spark.read.parquet(log_root)
     if before_batch is not None:
         log = log.where(F.col("batch_id") < before_batch)
+    versions = log.join(keys.select(*ARTICLE_KEY).distinct(), ARTICLE_KEY, "left_semi")
     w = Window.partitionBy(*ARTICLE_KEY).orderBy(F.col("batch_id").desc())
-    return log.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
+    return versions.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
+
+
+def _articles_in_days(spark: SparkSession, log_root: str, days: DataFrame) -> DataFrame:
+    """Articles with any logged version on one of ``days`` (symbol, date).
+
+    The log is partitioned by date, so the semi join on the touched dates
+    reads only those date folders.
+    """
+    log = spark.read.parquet(log_root).select(*ARTICLE_KEY, "date")
+    dated = log.join(days.select("date").distinct(), "date", "left_semi")
+    return dated.join(days, DAY_KEY, "left_semi").select(*ARTICLE_KEY)
 
 
 def start_sentiment(stream: DataFrame, out_root: str, checkpoint: str) -> None:
@@ -47,7 +67,7 @@ def start_sentiment(stream: DataFrame, out_root: str, checkpoint: str) -> None:
             F.to_date("article_published_at").alias("date"),
             "ticker_sentiment_score", "overall_sentiment_score", "article_published_at",
         ).persist()
-        before = _latest_articles(spark, log_root, before_batch=batch_id)
+        before = _latest_articles(spark, log_root, articles, before_batch=batch_id)
         new_days = articles.where(F.col("date").isNotNull()).select(*DAY_KEY)
         if before is not None:
             left_days = before.join(articles.select(*ARTICLE_KEY), ARTICLE_KEY, "left_semi").where(
@@ -63,7 +83,8 @@ def start_sentiment(stream: DataFrame, out_root: str, checkpoint: str) -> None:
             .partitionBy("batch_id", "date")
             .parquet(log_root)
         )
-        current = _latest_articles(spark, log_root)
+        touched = touched.persist()
+        current = _latest_articles(spark, log_root, _articles_in_days(spark, log_root, touched))
         in_days = current.join(touched, DAY_KEY, "left_semi")
         days = daily_sentiment(in_days)
         out = touched.join(days, DAY_KEY, "left").select(
@@ -73,6 +94,7 @@ def start_sentiment(stream: DataFrame, out_root: str, checkpoint: str) -> None:
             F.coalesce("article_count", F.lit(0)).cast("bigint").alias("article_count"),
         )
         out.write.mode("overwrite").parquet(batch_folder(daily_root, batch_id))
+        touched.unpersist()
         articles.unpersist()
 
     writer = latest.writeStream.outputMode("update").foreachBatch(write_batch)
