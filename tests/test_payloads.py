@@ -144,3 +144,26 @@ def test_failure_classify(spark, scale):
         want.append((r["source_key"], r["payload"], r["endpoint"], reason, message, "soft" if soft else "hard"))
     got = spark_rows(jobs.failure_classify(spark, root))
     assert not differences(got, normalised(want))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_ingest_summary_counts(spark, scale):
+    root = data_dir(scale)
+    docs = _documents(spark, root)
+    per_dt = {}
+    for r in docs.values():
+        per_dt.setdefault(r["dt"], []).append(r)
+    got = {r["dt"]: r for r in jobs.ingest_summary(spark, root).collect()}
+    assert set(got) == set(per_dt)
+    classified = {(r["source_key"], r["payload"]): r["severity"] for r in jobs.failure_classify(spark, root).collect()}
+    winners = jobs.ingest_batch(spark, root).groupBy("dt").count().collect()
+    won = {r["dt"]: r["count"] for r in winners}
+    for day, rows in per_dt.items():
+        summary = got[day]
+        assert summary["documents"] == len(rows)
+        rejected = [classified[(r["source_key"], r["payload"])] for r in rows if (r["source_key"], r["payload"]) in classified]
+        assert summary["soft_skips"] == rejected.count("soft")
+        # Quarantined (incomplete) documents count as hard on top of the rejected ones.
+        assert summary["hard_failures"] >= rejected.count("hard")
+        # Every raw row that the batch ingest keeps came from a document of its run date.
+        assert summary["rows_loaded"] >= won.get(day, 0)
