@@ -536,6 +536,12 @@ def sector_heatmap(spark: SparkSession, root: str) -> DataFrame:
     return analytics.sector_heatmap(_data(spark, root).watchlist_daily)
 
 
+def sector_rotation(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, each sector ETF's return, rank among sectors and rank change."""
+    md = _data(spark, root)
+    return analytics.sector_rotation(md.etf_returns, md.sector_etfs)
+
+
 def return_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate 1%, 5% and 50% quantiles of daily returns per symbol."""
     return analytics.return_quantiles_approx(_data(spark, root).price_metrics)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteflow.functions import period_start
-from quoteflow.operators.joins import CALENDAR_ROWS, bounded_broadcast
+from quoteflow.operators.joins import CALENDAR_ROWS, REFERENCE_ROWS, bounded_broadcast
 
 # The per-symbol kernels below run in Python workers.  Shipping this module's
 # functions by value lets executors run them without the package installed.
@@ -298,3 +298,31 @@ def news_reach_approx(staged_news: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("symbol", rsd).alias("symbols"),
     )
 
+
+
+def sector_rotation(etf_daily: DataFrame, sector_etfs: DataFrame) -> DataFrame:
+    """Per month, each sector ETF's compounded return, its rank among the
+    sectors that month and the change of that rank from the previous month.
+
+    The monthly return compounds the ETF's non-null daily returns; rank 1 is
+    the best month, ties share a rank.  Ranking partitions by month (one row
+    per sector) and the change partitions by sector, so neither window grows
+    with the number of days.
+    """
+    month = period_start("date", "month").alias("month")
+    monthly = etf_daily.groupBy("etf_symbol", month).agg(
+        (F.product(F.lit(1.0) + F.col("etf_daily_return")) - F.lit(1.0)).alias("monthly_return"),
+        F.count("etf_daily_return").alias("trading_days"),
+    ).where(F.col("trading_days") > 0)
+    sectors = sector_etfs.select("etf_symbol", "sector")
+    with_sector = monthly.join(bounded_broadcast(sectors, REFERENCE_ROWS), "etf_symbol", "inner")
+    ranked = with_sector.withColumn(
+        "sector_rank",
+        F.dense_rank().over(Window.partitionBy("month").orderBy(F.col("monthly_return").desc())),
+    )
+    previous = F.lag("sector_rank").over(Window.partitionBy("sector", "etf_symbol").orderBy("month"))
+    return ranked.select(
+        "month", "sector", "etf_symbol", "monthly_return", "trading_days",
+        F.col("sector_rank").cast("int").alias("sector_rank"),
+        (previous - F.col("sector_rank")).cast("int").alias("rank_change"),
+    )

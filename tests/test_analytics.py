@@ -13,6 +13,7 @@ from collections import defaultdict
 import pytest
 
 from quoteflow import jobs
+from quoteflow.catalog import MarketData
 from tests.compare import data_dir, differences, normalised, spark_rows
 
 SCALES = ["sf0.01", "odd"]
@@ -232,3 +233,37 @@ def test_sector_concentration_and_heatmap(spark, scale):
     ]
     got = spark_rows(jobs.sector_heatmap(spark, root))
     assert not differences(got, normalised(want))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_sector_rotation(spark, scale):
+    root = data_dir(scale)
+    md_daily = jobs.etf_returns(spark, root).collect()
+    sectors = {r["etf_symbol"]: r["sector"] for r in MarketData(spark, root).sector_etfs.collect()}
+    monthly = defaultdict(list)
+    for r in md_daily:
+        if r["etf_daily_return"] is not None:
+            monthly[(r["etf_symbol"], r["date"].replace(day=1))].append(r["etf_daily_return"])
+    rows = {}
+    for (etf, month), rets in monthly.items():
+        if etf not in sectors:
+            continue
+        value = 1.0
+        for x in rets:
+            value *= 1.0 + x
+        rows[(etf, month)] = [month, sectors[etf], etf, value - 1.0, len(rets)]
+    by_month = defaultdict(list)
+    for (etf, month), row in rows.items():
+        by_month[month].append(row)
+    for month, group in by_month.items():
+        distinct = sorted({row[3] for row in group}, reverse=True)
+        for row in group:
+            row.append(distinct.index(row[3]) + 1)
+    want = []
+    for (etf, month), row in rows.items():
+        earlier = [m for (e, m) in rows if e == etf and m < month]
+        prev = rows[(etf, max(earlier))][5] if earlier else None
+        want.append(tuple(row) + (prev - row[5] if prev is not None else None,))
+    got = spark_rows(jobs.sector_rotation(spark, root))
+    assert want, "the test tables should give some sector months"
+    assert not differences(got, normalised(want))
