@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,8 @@ K1, B = 1.2, 0.75
 BLOCK = 64
 ITEMS_AT_ONCE = 20_000
 MIN_WORDS = 8
+THRESHOLD = 0.6
+MIN_OVERLAP = 0.5
 NOT_A_WORD = re.compile(r"\W+")
 FOUND = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 
@@ -205,44 +208,80 @@ def leaks_in(texts: list[bytes], index: ItemIndex, memo: TermNumbers, min_overla
     return best
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6, min_overlap: float = 0.5) -> DataFrame:
-    """Benchmark items that documents contain: one row per document and item.
+@dataclass
+class ItemBlock:
+    """An index of some items, their ids, and the overlap that makes a match a leak."""
 
-    ``items`` has ``item_id``, ``question`` and ``answer``.  Returns
-    ``doc_id``, ``item_id``, ``score``, ``question_overlap`` and
-    ``answer_overlap``; clean documents are absent.  Items of under
-    ``MIN_WORDS`` words can't be told from common phrases and are left out.
-    Null texts hold nothing.  Repeated rows are reported each.
+    index: ItemIndex
+    item_ids: list[int]
+    min_overlap: float
 
-    Items are indexed and sent to the tasks in blocks of ``ITEMS_AT_ONCE``,
-    each an index of its own, so what is broadcast stays bounded.
+    def leaks(self, texts: pa.RecordBatch, memo: TermNumbers) -> Iterator[tuple]:
+        """``(row, item_id, score, question overlap, answer overlap)``."""
+        for start, _, held in text_slices(texts):
+            for (text, item), scores in leaks_in(held, self.index, memo, self.min_overlap).items():
+                yield start + text, self.item_ids[item], *scores
+
+
+def item_blocks(items: DataFrame, threshold: float, min_overlap: float) -> Iterator[Broadcast[ItemBlock]]:
+    """The items' indexes, sent to the tasks in blocks of about ``ITEMS_AT_ONCE``.
+
+    Each block is an index of its own, so what is broadcast stays bounded.
     """
-    spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
     items = items.select(F.col("item_id").cast("long"), "question", "answer")
     blocks = -(-items.count() // ITEMS_AT_ONCE)
-    found = spark.createDataFrame([], FOUND)
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(blocks)) == block).collect()
         parts = [(terms(r.question or ""), terms(r.answer or "")) for r in rows]
         kept = [k for k, (question, answer) in enumerate(parts) if len(question) + len(answer) >= MIN_WORDS]
-        if not kept:
-            continue
-        shared = spark.sparkContext.broadcast((ItemIndex([parts[k] for k in kept], threshold), [rows[k].item_id for k in kept]))
+        if kept:
+            index = ItemIndex([parts[k] for k in kept], threshold)
+            yield items.sparkSession.sparkContext.broadcast(ItemBlock(index, [rows[k].item_id for k in kept], min_overlap))
+
+
+def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD, min_overlap: float = MIN_OVERLAP) -> DataFrame:
+    """Benchmark items that documents contain: one row per document and item.
+
+    ``items`` has ``item_id``, ``question`` and ``answer``.  Returns
+    ``doc_id``, ``item_id``, ``score``, ``question_overlap`` and
+    ``answer_overlap``; clean documents are absent.  Items of under
+    ``MIN_WORDS`` words can't be told from common phrases and are left out.
+    Null texts hold nothing.  Repeated rows are reported each.
+    """
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
+    found = docs.sparkSession.createDataFrame([], FOUND)
+    for shared in item_blocks(items, threshold, min_overlap):
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            index, item_ids = shared.value
-            memo = TermNumbers(index)
+            memo = TermNumbers(shared.value.index)
             for batch in batches:
-                for start, _, held in text_slices(batch):
-                    leaks = leaks_in(held, index, memo, min_overlap)
-                    rows = [(batch.column("doc_id")[start + text].as_py(), item_ids[item], *scores) for (text, item), scores in leaks.items()]
-                    columns = zip(*rows, strict=True) if rows else [[]] * 5
-                    types = [pa.int64(), pa.int64(), *[pa.float64()] * 3]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                        names=["doc_id", "item_id", "score", "question_overlap", "answer_overlap"],
-                    )
+                rows = [(batch.column("doc_id")[row].as_py(), *leak) for row, *leak in shared.value.leaks(batch, memo)]
+                columns = zip(*rows, strict=True) if rows else [[]] * 5
+                types = [pa.int64(), pa.int64(), *[pa.float64()] * 3]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(columns, types, strict=True)],
+                    names=["doc_id", "item_id", "score", "question_overlap", "answer_overlap"],
+                )
 
         found = found.union(texts.mapInArrow(search, FOUND))
     return found
+
+
+def _clean(text: Column, shared: Broadcast[ItemBlock]) -> Column:
+    """Whether a text holds no item of the block."""
+
+    @F.arrow_udf("boolean")
+    def clean(column: pa.Array) -> pa.Array:
+        kept = np.ones(len(column), bool)
+        for row, *_ in shared.value.leaks(pa.record_batch([column], names=["text"]), TermNumbers(shared.value.index)):
+            kept[row] = False
+        return pa.array(kept)
+
+    return clean(text.cast("binary"))
+
+
+def without_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD, min_overlap: float = MIN_OVERLAP) -> DataFrame:
+    """The documents in which :func:`find_leaks` finds no item, unchanged."""
+    for shared in item_blocks(items, threshold, min_overlap):
+        docs = docs.where(_clean(F.col("text"), shared))
+    return docs

@@ -16,7 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.llm.words import text_slices
@@ -193,6 +193,27 @@ def learn_languages(labelled: DataFrame, max_docs: int = LEARNT_DOCS) -> Languag
     return LanguageModels.fit(languages, number, counted.column("run").to_numpy().view(np.uint64), counted.column("n").to_numpy())
 
 
+def language_of(text: Column, model: LanguageModels) -> Column:
+    """``lang_pred``, ``score`` and ``accepted`` of a text, as a struct; see :func:`identify_languages`."""
+    shared = SparkSession.active().sparkContext.broadcast(model)
+
+    @F.arrow_udf("struct<lang_pred: string, score: double, accepted: boolean>")
+    def judge(column: pa.Array) -> pa.Array:
+        model = shared.value
+        names = np.array([*model.languages, UNKNOWN], object)
+        parts = [[np.zeros(0, object), np.zeros(0), np.zeros(0, bool)]]
+        for _, _, texts in _texts(pa.record_batch([column], names=["text"])):
+            best, belief, known, accepted = (np.zeros(len(texts), kind) for kind in (int, float, bool, bool))
+            if model.languages:
+                size, best, entropy, belief = model.judge(texts)
+                known, accepted = size > 0, model.plausible(size, best, entropy)
+            parts.append([names[np.where(known, best, len(names) - 1)], np.where(known, belief, 0.0), accepted])
+        lang, score, accepted = map(np.concatenate, zip(*parts, strict=True))
+        return pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score), pa.array(accepted)], names=["lang_pred", "score", "accepted"])
+
+    return judge(text.cast("binary"))
+
+
 def identify_languages(docs: DataFrame, model: LanguageModels) -> DataFrame:
     """The language of every document by its text alone.
 
@@ -201,30 +222,7 @@ def identify_languages(docs: DataFrame, model: LanguageModels) -> DataFrame:
     language was learnt are ``und`` with score 0, and not accepted.  Repeated
     rows are judged each.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        names = np.array([*model.languages, UNKNOWN], object)
-        for batch in batches:
-            for start, end, texts in _texts(batch):
-                if model.languages:
-                    size, best, entropy, belief = model.judge(texts)
-                    known, accepted = size > 0, model.plausible(size, best, entropy)
-                else:
-                    best, belief, known = np.zeros(len(texts), np.int64), np.zeros(len(texts)), np.zeros(len(texts), bool)
-                    accepted = known
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("doc_id").slice(start, end - start),
-                        pa.array(names[np.where(known, best, len(names) - 1)], pa.string()),
-                        pa.array(np.where(known, belief, 0.0)),
-                        pa.array(accepted),
-                    ],
-                    names=["doc_id", "lang_pred", "score", "accepted"],
-                )
-
-    return _as_binary(docs, F.col("doc_id").cast("long")).mapInArrow(predict, "doc_id long, lang_pred string, score double, accepted boolean")
+    return docs.select("doc_id", language_of(F.col("text"), model).alias("found")).select("doc_id", "found.*")
 
 
 def held_out(doc_id: Column, folds: int = 5) -> Column:

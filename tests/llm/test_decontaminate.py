@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from quoteflow.llm.decontaminate import ItemIndex, find_leaks, question_and_answer
+from quoteflow.llm.decontaminate import ItemIndex, find_leaks, question_and_answer, without_leaks
 
 rng = random.Random(6)
 
@@ -57,6 +57,8 @@ def test_leaks_are_found_and_clean_texts_left_alone(documents, items):
     got = find_leaks(documents(docs), table).collect()
     assert {(r.doc_id, r.item_id) for r in got} == want
     assert all(r.score > 0.9 and r.question_overlap == r.answer_overlap == 1 for r in got)
+    clean = {r.doc_id for r in without_leaks(documents(docs), table).collect()}
+    assert clean == {d[0] for d in docs} - {doc for doc, _ in want}
     assert find_leaks(documents([]), table).count() == 0
     assert find_leaks(documents(docs), table.limit(0)).count() == 0
 
