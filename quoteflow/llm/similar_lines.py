@@ -2,10 +2,10 @@
 
 A line is the set of its five-character shingles.  Lines link when the sets'
 intersection is at least 80 % of their union, and one line of each connected
-component stays.  Candidates come from min-hash bands.  The bands hash only the
-shingles that begin at a word (or at any character of a script without spaces),
-about one in six, which keeps a line's sketch cheap; the links are then verified
-on all shingles.
+component stays.  Candidates come from min-hash bands.  The bands hash only
+shingles that begin a word (or any character of a script without spaces), about
+one in six, which keeps a line's sketch cheap; the links are then verified on
+all shingles.
 
 All of it is DataFrame functions.  Equal lines are one node of the graph from
 the start, so a line that fills the corpus is counted in each task first.
@@ -69,12 +69,14 @@ def find_repeated_lines(docs: DataFrame) -> DataFrame:
     _candidates(lines).write.parquet(f"{path}/pairs")
     pairs = spark.read.schema("a long, b long").parquet(f"{path}/pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = lines.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("text").alias("text")).select("node", shingles(F.col("text")).alias("set"))
+    texts = lines.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("text").alias("text"))
+    texts.select("node", shingles(F.col("text")).alias("set")).write.parquet(f"{path}/sets")
+    sets = spark.read.schema("node long, set array<string>").parquet(f"{path}/sets")
     common = F.size(F.array_intersect("set_a", "set_b"))
     links = (
-        pairs.join(texts.toDF("a", "set_a"), "a")
-        .join(texts.toDF("b", "set_b"), "b")
-        .where(100 * common >= PERCENT * (F.size("set_a") + F.size("set_b") - common))
+        pairs.join(sets.toDF("a", "set_a"), "a")
+        .join(sets.toDF("b", "set_b"), "b")
+        .where((100 + PERCENT) * common >= PERCENT * (F.size("set_a") + F.size("set_b")))  # common >= PERCENT % of the union
         .select("a", "b")
     )
     component = F.coalesce("component", "node")

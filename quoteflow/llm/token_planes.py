@@ -28,33 +28,52 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quoteflow.llm.words import REMEMBERED
+from quoteflow.llm.words import text_slices
 
 BLOCKS = (
     "shard int, block int, start long, n_ids int, planes array<binary>, doc_ids array<long>, doc_lengths array<long>"
 )
 BLOCK_IDS = 65_536
+REMEMBERED = 1_000_000
 
 
 class WordTokens(dict):
-    """Ids of each word as bytes, remembered for at most ``REMEMBERED`` words.
+    """Ids of each word as bytes, remembered for about ``REMEMBERED`` words.
 
-    For vocabularies that drop white space, the ids of a text are those of its
-    words one after another.
+    For vocabularies that drop white space and case, the ids of a text are
+    those of its lower-case words one after another.  New words are encoded
+    together, with a special token between them that shows where each ends.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= REMEMBERED:
+        special = {t.content: k for k, t in self.tokenizer.get_added_tokens_decoder().items() if t.special}
+        self.marker, self.marker_id = next(iter(special.items()))
+        self.first_character = self.marker[:1].encode()
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def learn(self, words: set[bytes]) -> None:
+        plain = [word for word in words if self.first_character not in word]
+        for start in range(0, len(plain), 1000):
+            part = plain[start : start + 1000]
+            ids = self._ids(self.marker.join(word.decode() for word in part))
+            ends = 4 * np.flatnonzero(ids == self.marker_id)
+            raw = ids.tobytes()
+            self.update(zip(part, (raw[a:b] for a, b in zip([0, *(ends + 4).tolist()], [*ends.tolist(), len(raw)], strict=True)), strict=True))
+        self.update((word, self._ids(word.decode()).tobytes()) for word in words if self.first_character in word)
+
+    def of(self, texts: list[bytes]) -> Iterator[bytes]:
+        """The ids of each text."""
+        split = [text.lower().split() for text in texts]
+        every = set().union(*split)
+        new = every.difference(self)
+        if len(self) + len(new) > REMEMBERED:
             self.clear()
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        value = self[word] = np.array(ids, "<u4").tobytes()
-        return value
-
-    def of(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+            new = every
+        self.learn(new)
+        return (b"".join(map(self.__getitem__, words)) for words in split)
 
 
 @lru_cache(maxsize=1)
@@ -86,7 +105,7 @@ def write_tokens(
 ) -> None:
     """Write the ids of every text, each followed by ``end_id``, to a new table at ``path``.
 
-    ``tokenizer`` is the file of a vocabulary that drops white space.  A null
+    ``tokenizer`` is the file of a vocabulary that drops white space and case.  A null
     or empty text has the end id alone.  Rows that share a ``doc_id`` lie next
     to each other in the order of their texts; a null ``doc_id`` comes first.
     """
@@ -105,15 +124,15 @@ def write_tokens(
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types, strict=True)], names=names)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
-                ids = tokens.of(text.as_py() or b"") + end
-                doc_ids.append(doc_id.as_py())
-                lengths.append(len(ids) // 4)
-                held += ids
-                while len(held) >= room:
-                    yield row(room)
-                    del held[:room]
-                    block, doc_ids, lengths = block + 1, [], []
+            for first, _, texts in text_slices(batch):
+                for place, encoded in enumerate(tokens.of(texts), first):
+                    doc_ids.append(batch.column("doc_id")[place].as_py())
+                    lengths.append(len(encoded) // 4 + 1)
+                    held += encoded + end
+                    while len(held) >= room:
+                        yield row(room)
+                        del held[:room]
+                        block, doc_ids, lengths = block + 1, [], []
         if held:
             yield row(len(held))
 
