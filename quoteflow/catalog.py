@@ -190,7 +190,6 @@ class MarketData:
             self.fundamentals_as_of,
             self.earnings_as_of,
             self.macro_daily,
-            self.stage_prices.select("date").distinct(),
         )
 
     @cached_property

@@ -27,7 +27,7 @@ from quoteflow.sources.raw import SCHEMAS
 from quoteflow.streaming.ingest import read_raw_items, start_archive_ingest
 from quoteflow.streaming.prices import read_price_table, start_price_upsert
 from quoteflow.streaming.sentiment import read_daily_sentiment, start_sentiment
-from quoteflow.streaming.sources import file_stream
+from quoteflow.streaming.sources import table_stream
 
 DEFAULT_CUTOFF = dt.datetime(2025, 12, 1, 0, 0, 0)
 
@@ -161,14 +161,13 @@ def dim_security(spark: SparkSession, root: str) -> DataFrame:
     """The security dimension, published after its key checks pass."""
     md = _data(spark, root)
     out = require_contract(md.dim_security, DIM_SECURITY, "dim_security")
-    path = new_work_dir(spark, "dim_security")
-    write_table(out, path)
-    published = conform(spark.read.parquet(path), DIM_SECURITY)
-    bad = quality.nulls_in(published, "dim_security", ["symbol", "is_active"], ["symbol"])
-    dup = quality.repeated_keys(published, "dim_security", ["symbol"])
+    bad = quality.nulls_in(out, "dim_security", ["symbol", "is_active"], ["symbol"])
+    dup = quality.repeated_keys(out, "dim_security", ["symbol"])
     if bad.limit(1).count() or dup.limit(1).count():
         raise quality.QualityGateError("dim_security: symbol must be unique and not null")
-    return published
+    path = new_work_dir(spark, "dim_security")
+    write_table(out, path)
+    return conform(spark.read.parquet(path), DIM_SECURITY)
 
 
 def _with_staged_prices(spark: SparkSession, root: str, work: str) -> MarketData:
@@ -474,7 +473,7 @@ def daily_refresh(spark: SparkSession, root: str, run_ts: dt.datetime | None = N
 def price_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Stream the price deliveries into the keyed raw price table; read it."""
     work = new_work_dir(spark, "price_stream")
-    stream = file_stream(spark, root, SCHEMAS["price_rows"], "price_rows.parquet")
+    stream = table_stream(spark, root, "price_rows", SCHEMAS["price_rows"])
     start_price_upsert(stream, f"{work}/table", f"{work}/checkpoint")
     return read_price_table(spark, f"{work}/table")
 
@@ -482,7 +481,7 @@ def price_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
 def sentiment_stream_daily(spark: SparkSession, root: str) -> DataFrame:
     """Stream the news deliveries into daily sentiment; read the result."""
     work = new_work_dir(spark, "sentiment_stream")
-    stream = file_stream(spark, root, SCHEMAS["news_rows"], "news_rows.parquet")
+    stream = table_stream(spark, root, "news_rows", SCHEMAS["news_rows"])
     start_sentiment(stream, f"{work}/out", f"{work}/checkpoint")
     return read_daily_sentiment(spark, f"{work}/out")
 
@@ -490,7 +489,7 @@ def sentiment_stream_daily(spark: SparkSession, root: str) -> DataFrame:
 def archive_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landed documents into raw rows; read the resolved rows."""
     work = new_work_dir(spark, "archive_stream")
-    stream = file_stream(spark, root, SCHEMAS["payloads"], "payloads.parquet")
+    stream = table_stream(spark, root, "payloads", SCHEMAS["payloads"])
     start_archive_ingest(stream, f"{work}/out", f"{work}/checkpoint")
     return read_raw_items(spark, f"{work}/out")
 

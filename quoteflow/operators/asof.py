@@ -67,6 +67,6 @@ def asof_join(
     matched = both.withColumn("_m", F.last("_r", ignorenulls=True).over(w))
     out = matched.where(F.col("_side") == 1)
     return out.select(
-        *[F.col("_l")[c].alias(c) for c in left_cols],
+        *[F.col(c) if c in by else F.col("_l")[c].alias(c) for c in left_cols],  # a filter on the key then reaches both sides
         *[F.col("_m")[c].alias(prefix + c) for c in right_cols],
     )

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteflow.functions import period_start
-from quoteflow.operators.joins import CALENDAR_ROWS, REFERENCE_ROWS, bounded_broadcast
 
 # The per-symbol kernels below run in Python workers.  Shipping this module's
 # functions by value lets executors run them without the package installed.
@@ -202,7 +201,7 @@ def rolling_beta(metrics: DataFrame, index_symbol: str = DEFAULT_INDEX, rows: in
         "date", F.col("daily_return").alias("_ix")
     )
     others = metrics.where(F.col("symbol") != index_symbol).select("symbol", "date", "daily_return")
-    paired = others.join(bounded_broadcast(idx, CALENDAR_ROWS), "date", "left")
+    paired = others.join(idx, "date", "left")
     both = F.col("daily_return").isNotNull() & F.col("_ix").isNotNull()
     s = F.when(both, F.col("daily_return"))
     x = F.when(both, F.col("_ix"))
@@ -315,7 +314,7 @@ def sector_rotation(etf_daily: DataFrame, sector_etfs: DataFrame) -> DataFrame:
         F.count("etf_daily_return").alias("trading_days"),
     ).where(F.col("trading_days") > 0)
     sectors = sector_etfs.select("etf_symbol", "sector")
-    with_sector = monthly.join(bounded_broadcast(sectors, REFERENCE_ROWS), "etf_symbol", "inner")
+    with_sector = monthly.join(sectors, "etf_symbol", "inner")
     ranked = with_sector.withColumn(
         "sector_rank",
         F.dense_rank().over(Window.partitionBy("month").orderBy(F.col("monthly_return").desc())),

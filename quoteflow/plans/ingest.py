@@ -8,13 +8,12 @@ wrote there, so rerunning the same documents changes nothing.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.operators.upsert import merge_latest, replace_keys
+from quoteflow.operators.upsert import merge_latest
 from quoteflow.plans.payloads import (
     ECONOMIC_ENDPOINTS,
     EARNINGS_ENDPOINT,
@@ -26,6 +25,7 @@ from quoteflow.plans.payloads import (
     TECHNICAL_ENDPOINTS,
     Ingested,
 )
+from quoteflow.plans.staging import DELIVERY_ORDER
 from quoteflow.session import exists
 from quoteflow.sources.raw import RAW_KEYS, SCHEMAS
 
@@ -41,7 +41,7 @@ def _replace_via_staging(spark: SparkSession, df: DataFrame, path: str, partitio
     """
     staging = f"{path}.staging-{uuid.uuid4().hex[:8]}"
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    spark.read.schema(df.schema).parquet(staging).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
 def run_ingest(
@@ -51,16 +51,16 @@ def run_ingest(
     run = Ingested(landed)
     items = run.raw
     if exists(spark, raw_root):
-        before = spark.read.parquet(raw_root).select(*ITEM_COLUMNS)
+        before = spark.read.schema(run.raw.schema).parquet(raw_root).select(*ITEM_COLUMNS)
         items = merge_latest(before, items, ITEM_KEY, ITEM_ORDER)
     _replace_via_staging(spark, items, raw_root, ["endpoint"])
     run.quarantine.write.mode("overwrite").partitionBy("dt").parquet(quarantine_path)
-    return spark.read.parquet(raw_root).select(*ITEM_COLUMNS)
+    return spark.read.schema(items.schema).parquet(raw_root).select(*ITEM_COLUMNS)
 
 
-def raw_tables(items: DataFrame, loaded_at: dt.datetime) -> dict[str, DataFrame]:
-    """Map keyed items onto the raw table layouts, stamped with ``loaded_at``."""
-    ts = F.lit(loaded_at).cast("timestamp")
+def raw_tables(items: DataFrame) -> dict[str, DataFrame]:
+    """Map keyed items onto the raw table layouts, loaded on their document's run date."""
+    ts = F.col("dt").cast("timestamp")
     env = [F.col("record"), F.col("source_key").alias("source_s3_key"), ts.alias("loaded_at")]
     e = F.col("endpoint")
     key = F.col("item_key")
@@ -81,7 +81,7 @@ def raw_tables(items: DataFrame, loaded_at: dt.datetime) -> dict[str, DataFrame]
 
 
 def upsert_raw(existing: dict[str, DataFrame], batch: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Upsert each raw table: new keys inserted, existing keys replaced.
+    """Upsert each raw table: the newest delivery of each key stays, whichever arrives last.
 
     Overview loads are an append log (one row per load), so they are unioned.
     """
@@ -92,5 +92,5 @@ def upsert_raw(existing: dict[str, DataFrame], batch: dict[str, DataFrame]) -> d
         if name == "overview_loads":
             out[name] = old.unionByName(new)
         else:
-            out[name] = replace_keys(old, new, RAW_KEYS[name])
+            out[name] = merge_latest(old, new, RAW_KEYS[name], DELIVERY_ORDER)
     return out

@@ -14,7 +14,6 @@ from quoteflow.functions import (
     relative_change,
 )
 from quoteflow.operators.dedupe import latest_row_per_key
-from quoteflow.operators.joins import CALENDAR_ROWS, REFERENCE_ROWS, bounded_broadcast
 from quoteflow.plans.contracts import DIM_DATE, DIM_SECURITY, FACT, conform
 from quoteflow.plans.prices import VOL_LONG_ROWS, etf_returns
 
@@ -78,7 +77,7 @@ def sector_performance(
         active_symbols(watchlist), "symbol", "left_semi"
     )
     sectors = latest_overviews.select("symbol", "sector")
-    etf_map = bounded_broadcast(sector_etfs.select("sector", "etf_symbol"), REFERENCE_ROWS)
+    etf_map = sector_etfs.select("sector", "etf_symbol")
     with_sector = base.join(sectors, "symbol", "left").join(etf_map, "sector", "left")
     etf = etf_returns(staged_prices, sector_etfs).withColumnRenamed("etf_daily_return", "sector_return")
     out = with_sector.join(etf, ["etf_symbol", "date"], "left")
@@ -94,19 +93,14 @@ def daily_fact(
     fundamentals: DataFrame,
     earnings: DataFrame,
     macro: DataFrame,
-    calendar: DataFrame | None = None,
 ) -> DataFrame:
     """One row per active symbol and price date with every enrichment.
 
     Every enrichment is a left lookup on (symbol, date), so the row count
     equals the active symbols' price rows; macro is looked up on date alone
-    and holds at most one row per trading day, so it is broadcast once its
-    size is checked (on ``calendar``, the distinct price dates it is built on,
-    when given).
+    and holds at most one row per trading day.
     """
-    macro_side = bounded_broadcast(
-        macro.select("date", "real_gdp", "inflation", "unemployment"), CALENDAR_ROWS, calendar
-    )
+    macro_side = macro.select("date", "real_gdp", "inflation", "unemployment")
     base = metrics.join(active_symbols(watchlist), "symbol", "left_semi")
     keys = ["symbol", "date"]
     joined = (

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from quoteflow.functions import log_ratio, relative_change
 from quoteflow.operators.dedupe import top_n_per_key
-from quoteflow.operators.joins import REFERENCE_ROWS, bounded_broadcast
 
 # Rows in the rolling frames.
 YEAR_ROWS = 252
@@ -61,7 +60,7 @@ def etf_returns(staged_prices: DataFrame, sector_etfs: DataFrame) -> DataFrame:
     The sector map is a seed of one row per sector; it is broadcast for the
     semi join once its size is checked.
     """
-    etfs = bounded_broadcast(sector_etfs.select(F.col("etf_symbol").alias("symbol")).distinct(), REFERENCE_ROWS)
+    etfs = sector_etfs.select(F.col("etf_symbol").alias("symbol")).distinct()
     rows = staged_prices.join(etfs, "symbol", "left_semi")
     w = by_symbol()
     out = rows.select(

@@ -9,12 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quoteflow.plans.contracts import FACT, conform, require_contract
 from quoteflow.sources.tables import overwrite_partitions, with_month, write_table
 from quoteflow.session import exists
 
 MONTH = "month"
+#: An empty table has no file to take the columns from.
+STORED = T.StructType([*FACT.fields, T.StructField(MONTH, T.StringType())])
 
 
 def write_fact(fact: DataFrame, path: str) -> None:
@@ -25,7 +28,7 @@ def write_fact(fact: DataFrame, path: str) -> None:
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
     """Read the published fact back in contract order (without the month column)."""
-    return conform(spark.read.parquet(path), FACT)
+    return conform(spark.read.schema(STORED).parquet(path), FACT)
 
 
 def high_water_mark(target: DataFrame):
@@ -58,10 +61,13 @@ def merge_fact(spark: SparkSession, target_path: str, source_fact: DataFrame, st
         write_fact(source_fact, target_path)
         return
     target = read_fact(spark, target_path)
+    if target.isEmpty():
+        write_fact(source_fact, target_path)
+        return
     require_contract(spark.read.parquet(target_path).drop(MONTH), FACT, "daily_fact target")
     mark_month = F.trunc(high_water_mark(target), "month")
     merged = incremental_rows(target, source_fact)
     touched = merged.where(F.trunc("date", "month") >= mark_month)
     write_table(with_month(touched), staging_path, [MONTH], ["symbol", "date"])
-    staged = spark.read.parquet(staging_path)
+    staged = spark.read.schema(STORED).parquet(staging_path)
     overwrite_partitions(staged, target_path, [MONTH], ["symbol", "date"])

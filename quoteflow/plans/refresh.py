@@ -42,7 +42,7 @@ def refresh(
 
     # 1. Ingest the landed documents and upsert them into the raw tables.
     run = Ingested(base.payloads)
-    batch = raw_tables(run.raw, run_ts)
+    batch = raw_tables(run.raw)
     merged = upsert_raw({name: base.table(name) for name in RAW_KEYS}, batch)
     raw = {}
     for name, df in merged.items():

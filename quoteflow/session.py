@@ -10,12 +10,14 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def ensure_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC.
+    """Pin the session time zone to UTC, and accept JSON objects that repeat a key.
 
     Dates are bucketed from UTC instants and timestamps are compared across
-    sources, so every job runs with a UTC session zone.
+    sources, so every job runs with a UTC session zone.  Of a repeated key the
+    last value counts.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
@@ -40,20 +42,21 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/quoteflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local paths can be listed with ``os``."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
+def _located(spark: SparkSession, path: str):
+    """The path's Hadoop file system and the path on it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, using the Hadoop file system of the session."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether a path exists."""
+    fs, hpath = _located(spark, path)
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder."""
+    fs, hpath = _located(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+

@@ -49,22 +49,14 @@ def archive_write(valid_documents: DataFrame, root: str) -> None:
 def archive_scan(spark: SparkSession, root: str) -> DataFrame:
     """Read the archive back as (endpoint, symbol, dt, payload, source_key).
 
-    Keys come from the folder names in the file path, never from inferred
-    partition columns, so ``0012345`` and ``_none`` stay text.  Each file is
-    read whole; the writer's single trailing newline is removed.
+    The keys are partition columns with declared types, so ``0012345`` stays
+    text and ``^GSPC`` comes back as written.  Each file is read whole; the
+    writer's single trailing newline is removed.
     """
-    base = root.rstrip("/")
-    files = spark.read.option("basePath", base).text(
-        f"{base}/endpoint=*/symbol=*/dt=*", wholetext=True
-    )
-    path = F.col("_metadata.file_path")
-    pattern = r"endpoint=([^/]+)/symbol=([^/]+)/dt=([^/]+)/[^/]+$"
-    endpoint = F.regexp_extract(path, pattern, 1)
-    symbol = F.regexp_extract(path, pattern, 2)
-    dt = F.to_date(F.regexp_extract(path, pattern, 3), "yyyy-MM-dd")
+    files = spark.read.schema("value string, endpoint string, symbol string, dt string").text(root, wholetext=True)
     text = F.col("value")
     payload = F.when(text.endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(text)
     rows = files.select(
-        endpoint.alias("endpoint"), symbol.alias("symbol"), dt.alias("dt"), payload.alias("payload")
+        "endpoint", "symbol", F.col("dt").cast("date").alias("dt"), payload.alias("payload")
     )
     return rows.withColumn("source_key", archive_key(F.col("endpoint"), F.col("symbol"), F.col("dt")))

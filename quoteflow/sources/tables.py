@@ -25,7 +25,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), sort
     if partition_by:
         out = _clustered(out, partition_by)
     if sort_by:
-        out = out.sortWithinPartitions(*sort_by)
+        out = out.sortWithinPartitions(*partition_by, *sort_by)
     writer = out.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -36,7 +36,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
     """Replace only the partitions present in ``df`` (dynamic overwrite)."""
     out = _clustered(df, partition_by)
     if sort_by:
-        out = out.sortWithinPartitions(*sort_by)
+        out = out.sortWithinPartitions(*partition_by, *sort_by)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -45,16 +45,6 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
     )
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Register a model as a temporary view for SQL report queries."""
-    df.createOrReplaceTempView(name)
-    return df
-
-
 def with_month(df: DataFrame, date_col: str = "date", name: str = "month") -> DataFrame:
     """Add the month partition column (first day of the month, as text)."""
     return df.withColumn(name, F.date_format(F.trunc(date_col, "month"), "yyyy-MM"))
-
-
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)

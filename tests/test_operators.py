@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from quoteflow.operators import latest_per_key
 from quoteflow.operators.asof import asof_join
 from quoteflow.operators.dedupe import top_n_per_key
-from quoteflow.operators.joins import bounded_broadcast, within_rows
 from quoteflow.operators.upsert import merge_latest, replace_keys
 
 DAY = dt.date(2025, 1, 1)
@@ -111,13 +110,3 @@ def test_top_n_per_key(spark):
     assert sorted(tuple(r) for r in got) == sorted(
         [("A", 9), ("A", 8), ("A", 7), ("B", 9), ("B", 8), ("B", 7), ("C", 1)]
     )
-
-
-def test_bounded_broadcast_hints_only_within_bound(spark):
-    small = spark.range(5).withColumnRenamed("id", "k")
-    big = spark.range(100).withColumnRenamed("id", "k")
-    assert within_rows(small, 5)
-    assert not within_rows(big, 5)
-    assert bounded_broadcast(big, 5) is big
-    joined = big.join(bounded_broadcast(small, 5), "k")
-    assert sorted(r["k"] for r in joined.collect()) == [0, 1, 2, 3, 4]

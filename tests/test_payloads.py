@@ -26,16 +26,9 @@ def _reject_constant(name):
     raise ValueError(name)
 
 
-def _unique_keys(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("repeated key")
-    return dict(pairs)
-
-
 def _parse(text):
     try:
-        doc = json.loads(text, parse_constant=_reject_constant, object_pairs_hook=_unique_keys)
+        doc = json.loads(text, parse_constant=_reject_constant)
     except ValueError:
         return None
     return doc if isinstance(doc, dict) else None
