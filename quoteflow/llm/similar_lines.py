@@ -22,7 +22,8 @@ from quoteflow.session import new_work_dir
 SHINGLE = 5
 PERCENT = 80
 BANDS, BAND_HASHES = 8, 3
-ANCHORED = r"(?s)(?:(?<=^|\s)|(?=[^\u0000-ӿ]))(?=(\S.{0,7}))"
+#: Captures up to eight characters from a word's start, then steps over the word.
+ANCHORED = r"(?s)(?=(\S.{0,7}))(?:[\S&&[\u0000-ӿ]]++|\S)"
 EVERY = rf"(?s)(?=(.{{{SHINGLE}}}))"
 
 
@@ -33,8 +34,9 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def shingles(text: Column) -> Column:
-    """Distinct shingles of a line; a shorter line is one shingle."""
-    return F.when(F.length(text) < SHINGLE, F.array(text)).otherwise(F.array_distinct(F.regexp_extract_all(text, F.lit(EVERY), 1)))
+    """64-bit hashes of a line's distinct shingles; a shorter line is one shingle."""
+    every = F.regexp_extract_all(text, F.lit(EVERY), 1)
+    return F.when(F.length(text) < SHINGLE, F.array(F.xxhash64(text))).otherwise(F.array_distinct(F.transform(every, lambda s: F.xxhash64(s))))
 
 
 def _candidates(lines: DataFrame) -> DataFrame:
@@ -44,7 +46,8 @@ def _candidates(lines: DataFrame) -> DataFrame:
     not every other line.
     """
     hashes = [F.min(F.hash("shingle", F.lit(k))).alias(f"h{k}") for k in range(BANDS * BAND_HASHES)]
-    sketched = lines.select("node", F.explode(F.regexp_extract_all("text", F.lit(ANCHORED), 1)).alias("shingle")).groupBy("node").agg(*hashes)
+    anchored = lines.select("node", F.explode(F.regexp_extract_all("text", F.lit(ANCHORED), 1)).alias("shingle"))
+    sketched = anchored.select("node", F.xxhash64("shingle").alias("shingle")).groupBy("node").agg(*hashes)
     keys = [F.xxhash64(F.lit(b), *(f"h{b * BAND_HASHES + k}" for k in range(BAND_HASHES))) for b in range(BANDS)]
     bucket = Window.partitionBy("key").orderBy("node")
     dealt = sketched.select("node", F.explode(F.array(*keys)).alias("key"))
@@ -69,9 +72,9 @@ def find_repeated_lines(docs: DataFrame) -> DataFrame:
     _candidates(lines).write.parquet(f"{path}/pairs")
     pairs = spark.read.schema("a long, b long").parquet(f"{path}/pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = lines.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("text").alias("text"))
+    texts = lines.join(wanted, "node", "left_semi").select("node", "text").distinct()
     texts.select("node", shingles(F.col("text")).alias("set")).write.parquet(f"{path}/sets")
-    sets = spark.read.schema("node long, set array<string>").parquet(f"{path}/sets")
+    sets = spark.read.schema("node long, set array<long>").parquet(f"{path}/sets")
     common = F.size(F.array_intersect("set_a", "set_b"))
     links = (
         pairs.join(sets.toDF("a", "set_a"), "a")
