@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.catalog import MarketData
-from quoteflow.plans import analytics, history, payloads, prices, quality, reports, staging
+from quoteflow.plans import analytics, history, monitoring, payloads, prices, quality, reports, staging, studies
 from quoteflow.plans.ingest import run_ingest
 from quoteflow.plans.refresh import refresh
 from quoteflow.plans.contracts import CONTRACTS, DIM_DATE, DIM_SECURITY, conform, contract_differences, require_contract
@@ -23,7 +23,7 @@ from quoteflow.session import new_work_dir
 from quoteflow.sources import archive
 from quoteflow.sources.tables import write_table
 from quoteflow.operators.upsert import merge_latest
-from quoteflow.sources.raw import SCHEMAS
+from quoteflow.sources.raw import RAW_KEYS, SCHEMAS
 from quoteflow.streaming.ingest import read_raw_items, start_archive_ingest
 from quoteflow.streaming.prices import read_price_table, start_price_upsert
 from quoteflow.streaming.sentiment import read_daily_sentiment, start_sentiment
@@ -550,3 +550,56 @@ def news_reach_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct articles and symbols per source and month."""
     return analytics.news_reach_approx(_data(spark, root).stage_news)
 
+
+
+# Watching the load.
+def history_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of missing prices per symbol, and the request that fills them."""
+    return monitoring.history_gaps(_data(spark, root).stage_prices)
+
+
+def load_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Daily row volume of every raw table, with days far from usual flagged."""
+    md = _data(spark, root)
+    return monitoring.load_anomalies({name: md.table(name) for name in RAW_KEYS})
+
+
+def refetch_queue(spark: SparkSession, root: str) -> DataFrame:
+    """Failed requests in the order and on the day to repeat them."""
+    return monitoring.refetch_queue(_data(spark, root).payloads)
+
+
+def snapshot_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The fundamentals versions that each daily snapshot run opened."""
+    return history.snapshot_log(_data(spark, root).stage_overview)
+
+
+# Studies.
+def fiscal_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Fiscal year and quarter of each active security's trading days."""
+    md = _data(spark, root)
+    return studies.fiscal_periods(md.stage_prices, md.watchlist, md.overview_loads, md.table("fiscal_year_ends"))
+
+
+def macro_lookahead(spark: SparkSession, root: str) -> DataFrame:
+    """Macro values attached to a day beside those known on it."""
+    md = _data(spark, root)
+    return studies.macro_lookahead(md.stage_prices, md.stage_macro, md.macro_rows)
+
+
+def earnings_reaction(spark: SparkSession, root: str) -> DataFrame:
+    """Returns on and after each earnings report."""
+    md = _data(spark, root)
+    return studies.earnings_reaction(md.stage_prices, md.earnings_rows)
+
+
+def sector_index(spark: SparkSession, root: str) -> DataFrame:
+    """Daily sector returns weighted by market value, against the sector ETFs."""
+    md = _data(spark, root)
+    return studies.sector_index(md.price_metrics, md.fundamentals_intervals, md.sector_etfs, md.etf_returns)
+
+
+def return_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of daily returns between every two active securities."""
+    md = _data(spark, root)
+    return studies.return_correlations(md.price_metrics, md.watchlist)

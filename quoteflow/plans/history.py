@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,6 +69,27 @@ def fundamentals_snapshot(staged_overview: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_log(staged_overview: DataFrame) -> DataFrame:
+    """What each daily snapshot run changed: one row per version that it opened.
+
+    A run sees each symbol's latest load of its date, so a load superseded on
+    the same date leaves no trace.
+    """
+    dated = staged_overview.withColumn("run_date", F.to_date("loaded_at"))
+    runs = latest_per_key(dated, ["symbol", "run_date"], ["loaded_at", "source_s3_key"])
+    w = Window.partitionBy("symbol").orderBy("run_date")
+    compared = runs.withColumn("_first", F.row_number().over(w) == 1).withColumn("_before", F.lag(F.struct(*TRACKED)).over(w))
+    differing = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col("_before")[c]), F.lit(c)) for c in sorted(TRACKED)]))
+    opened = compared.withColumn("changed_columns", F.when(~F.col("_first"), differing)).where("_first or size(changed_columns) > 0")
+    return opened.select(
+        "run_date",
+        "symbol",
+        F.when(F.col("_first"), "opened").otherwise("changed").alias("action"),
+        "changed_columns",
+        F.row_number().over(w).alias("version"),
+    )
+
+
 def apply_snapshot_run(history: DataFrame, current: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Apply one snapshot run to an existing history (an SCD2 merge).
 
@@ -112,8 +134,15 @@ def fundamentals_intervals(history: DataFrame) -> DataFrame:
     )
 
 
-def fundamentals_as_of(staged_prices: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Attach to every price row the version valid on its date.
+def fundamentals_as_of(
+    staged_prices: DataFrame,
+    intervals: DataFrame,
+    columns: Sequence[str] = ("valid_from", "market_cap", "pe_ratio", "dividend_yield", "beta"),
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Attach to every price row ``columns`` of the version valid on its date.
+
+    The price rows keep their symbol, date and the columns named in ``keep``.
 
     Validity is cut to UTC dates: a version covers ``date(valid_from) <= d <
     date(valid_to)``.  Versions whose date range is empty can never match and
@@ -126,19 +155,16 @@ def fundamentals_as_of(staged_prices: DataFrame, intervals: DataFrame) -> DataFr
         "valid_from",
         F.to_date("valid_from").alias("from_day"),
         F.to_date("valid_to").alias("to_day"),
-        "market_cap",
-        "pe_ratio",
-        "dividend_yield",
-        "beta",
+        *[c for c in columns if c != "valid_from"],
     ).where(F.col("from_day") < F.col("to_day"))
-    prices = staged_prices.select("symbol", "date")
-    cols = ["valid_from", "to_day", "market_cap", "pe_ratio", "dividend_yield", "beta"]
-    joined = asof_join(prices, ranges, ["symbol"], "date", "from_day", cols, ["valid_from"])
+    prices = staged_prices.select("symbol", "date", *keep)
+    joined = asof_join(prices, ranges, ["symbol"], "date", "from_day", [*columns, "to_day"], ["valid_from"])
     live = F.col("date") < F.col("to_day")
     return joined.select(
         "symbol",
         "date",
-        *[F.when(live, F.col(c)).alias(c) for c in cols if c != "to_day"],
+        *keep,
+        *[F.when(live, F.col(c)).alias(c) for c in columns],
     )
 
 

@@ -54,6 +54,13 @@ SCHEMAS["watchlist"] = T.StructType(
 SCHEMAS["sector_etfs"] = T.StructType(
     [T.StructField("sector", T.StringType()), T.StructField("etf_symbol", T.StringType())]
 )
+SCHEMAS["fiscal_year_ends"] = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("fiscal_year_end", T.StringType()),
+        T.StructField("effective_from", T.DateType()),
+    ]
+)
 
 
 def table_path(root: str, name: str) -> str:
