@@ -2,10 +2,12 @@
 
 A line is the set of its five-character shingles.  Lines link when the sets'
 intersection is at least 80 % of their union, and one line of each connected
-component stays.  Candidates come from min-hash bands.  The bands hash only
-shingles that begin a word (or any character of a script without spaces), about
-one in six, which keeps a line's sketch cheap; the links are then verified on
-all shingles.
+component stays.  Candidates come from min-hash bands: with 16 bands of four
+hashes a link at the threshold is in no bucket with a chance of about 0.2 %.
+
+In a bucket each line is first verified against the smallest one.  Where that
+leaves the bucket in several components, all its lines of different components
+are compared.
 
 All of it is DataFrame functions.  Equal lines are one node of the graph from
 the start, so a line that fills the corpus is counted in each task first.
@@ -21,9 +23,11 @@ from quoteflow.session import new_work_dir
 
 SHINGLE = 5
 PERCENT = 80
-BANDS, BAND_HASHES = 8, 3
-#: Captures up to eight characters from a word's start, then steps over the word.
-ANCHORED = r"(?s)(?=(\S.{0,7}))(?:[\S&&[\u0000-ӿ]]++|\S)"
+HASHES, BAND_HASHES = 32, 4
+#: Each hash is in two bands: one with its neighbours and one with distant hashes.
+BANDS = [range(k, k + BAND_HASHES) for k in range(0, HASHES, BAND_HASHES)] + [range(k, HASHES, HASHES // BAND_HASHES) for k in range(HASHES // BAND_HASHES)]
+#: Lines of a bucket that one task compares with the others.
+BLOCK = 1_000
 EVERY = rf"(?s)(?=(.{{{SHINGLE}}}))"
 
 
@@ -33,27 +37,51 @@ def _lines(docs: DataFrame) -> DataFrame:
     return split.select("doc_id", "line", F.lower(F.trim("text")).alias("text")).where("text rlike '\\\\S'").withColumn("node", F.xxhash64("text"))
 
 
+def _parts(text: Column) -> Column:
+    """A line's shingles in order; a shorter line is one shingle."""
+    return F.when(F.length(text) < SHINGLE, F.array(text)).otherwise(F.regexp_extract_all(text, F.lit(EVERY), 1))
+
+
 def shingles(text: Column) -> Column:
-    """64-bit hashes of a line's distinct shingles; a shorter line is one shingle."""
-    every = F.regexp_extract_all(text, F.lit(EVERY), 1)
-    return F.when(F.length(text) < SHINGLE, F.array(F.xxhash64(text))).otherwise(F.array_distinct(F.transform(every, lambda s: F.xxhash64(s))))
+    """64-bit hashes of a line's distinct shingles."""
+    return F.array_distinct(F.transform(_parts(text), lambda s: F.xxhash64(s)))
+
+
+def _buckets(lines: DataFrame) -> DataFrame:
+    """Buckets of several nodes: ``key``, ``node`` and ``smallest``, the bucket's smallest node."""
+    hashes = [F.min(F.hash("shingle", F.lit(k))).alias(f"h{k}") for k in range(HASHES)]
+    read = lines.select("node", F.explode(_parts(F.col("text"))).alias("shingle"))
+    sketched = read.select("node", F.xxhash64("shingle").alias("shingle")).groupBy("node").agg(*hashes)
+    keys = [F.xxhash64(F.lit(b), *(f"h{k}" for k in band)) for b, band in enumerate(BANDS)]
+    bucket = Window.partitionBy("key")
+    dealt = sketched.select("node", F.explode(F.array(*keys)).alias("key"))
+    met = dealt.select("key", "node", F.min("node").over(bucket).alias("smallest"), F.max("node").over(bucket).alias("largest"))
+    return met.where("smallest != largest").select("key", "node", "smallest")
 
 
-def _candidates(lines: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of nodes that share a band.
+def _linked(a: str, b: str) -> Column:
+    """Whether two sets reach the threshold; sizes too far apart are told first."""
+    small, large = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
+    common = F.size(F.array_intersect(a, b))
+    return (100 * small >= PERCENT * large) & ((100 + PERCENT) * common >= PERCENT * (small + large))  # common >= PERCENT % of the union
 
-    In each band's bucket a line meets the smallest node and the one before it,
-    not every other line.
+
+def _links_across(buckets: DataFrame, known: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between the components that share a bucket, as pairs of components.
+
+    A large bucket is dealt over tasks: each compares a block of its lines with all.
     """
-    hashes = [F.min(F.hash("shingle", F.lit(k))).alias(f"h{k}") for k in range(BANDS * BAND_HASHES)]
-    anchored = lines.select("node", F.explode(F.regexp_extract_all("text", F.lit(ANCHORED), 1)).alias("shingle"))
-    sketched = anchored.select("node", F.xxhash64("shingle").alias("shingle")).groupBy("node").agg(*hashes)
-    keys = [F.xxhash64(F.lit(b), *(f"h{b * BAND_HASHES + k}" for k in range(BAND_HASHES))) for b in range(BANDS)]
-    bucket = Window.partitionBy("key").orderBy("node")
-    dealt = sketched.select("node", F.explode(F.array(*keys)).alias("key"))
-    beside = dealt.select("node", F.first("node").over(bucket).alias("smallest"), F.lag("node").over(bucket).alias("before")).where("before is not null")
-    met = beside.select(F.explode(F.array("smallest", "before")).alias("a"), F.col("node").alias("b"))
-    return met.where("a < b").select("a", "b").distinct()
+    bucket = Window.partitionBy("key")
+    parted = buckets.select("key", "node").join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    apart = (
+        parted.select("*", F.min("component").over(bucket).alias("low"), F.max("component").over(bucket).alias("high"), F.count("*").over(bucket).alias("members"))
+        .where("low != high and members > 2")  # a pair has been verified already
+        .select("key", "node", "component", F.ceil(F.col("members") / BLOCK).alias("blocks"))
+        .join(sets, "node")
+    )
+    one = apart.select("key", F.pmod("node", "blocks").alias("block"), F.col("component").alias("a"), F.col("set").alias("set_a"))
+    other = apart.select("key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), F.col("component").alias("b"), F.col("set").alias("set_b"))
+    return one.join(other, ["key", "block"]).where((F.col("a") < F.col("b")) & _linked("set_a", "set_b")).select("a", "b").distinct()
 
 
 def find_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -69,21 +97,17 @@ def find_repeated_lines(docs: DataFrame) -> DataFrame:
     path = new_work_dir(spark, "similar-lines")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     lines = _lines(docs)
-    _candidates(lines).write.parquet(f"{path}/pairs")
-    pairs = spark.read.schema("a long, b long").parquet(f"{path}/pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = lines.join(wanted, "node", "left_semi").select("node", "text").distinct()
+    _buckets(lines).write.parquet(f"{path}/buckets")
+    buckets = spark.read.schema("key long, node long, smallest long").parquet(f"{path}/buckets")
+    texts = lines.join(buckets.select("node").distinct(), "node", "left_semi").select("node", "text").distinct()
     texts.select("node", shingles(F.col("text")).alias("set")).write.parquet(f"{path}/sets")
     sets = spark.read.schema("node long, set array<long>").parquet(f"{path}/sets")
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    links = (
-        pairs.join(sets.toDF("a", "set_a"), "a")
-        .join(sets.toDF("b", "set_b"), "b")
-        .where((100 + PERCENT) * common >= PERCENT * (F.size("set_a") + F.size("set_b")))  # common >= PERCENT % of the union
-        .select("a", "b")
-    )
+    pairs = buckets.where("node != smallest").select(F.col("smallest").alias("a"), F.col("node").alias("b")).distinct()
+    links = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b").where(_linked("set_a", "set_b")).select("a", "b")
+    known = connected_components(links)
+    components = connected_components(known.toDF("a", "b").union(_links_across(buckets, known, sets)))
     component = F.coalesce("component", "node")
-    placed = lines.select("doc_id", "line", "node").join(connected_components(links), "node", "left").select("doc_id", "line", component.alias("component"))
+    placed = lines.select("doc_id", "line", "node").join(components, "node", "left").select("doc_id", "line", component.alias("component"))
     placed.write.parquet(f"{path}/lines")
     placed = spark.read.schema("doc_id long, line int, component long").parquet(f"{path}/lines")
     first = placed.groupBy("component").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("lines")).where("lines > 1")

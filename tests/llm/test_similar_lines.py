@@ -1,5 +1,6 @@
 import random
 
+from quoteflow.llm import similar_lines
 from quoteflow.llm.similar_lines import find_repeated_lines, remove_lines
 
 
@@ -36,6 +37,22 @@ def test_lines_match_comparing_all_pairs(documents):
     assert texts == {k: "\n".join(line for n, line in enumerate(ls) if n not in want[k]) for k, ls in docs.items()}
 
 
+def test_pairs_among_many_lines_that_begin_alike(documents):
+    rng = random.Random(5)
+    urls = [f"https://{''.join(rng.choices('abcdefghijklmnopqrstuvwxyz', k=70))}" for _ in range(500)]
+    found = find_repeated_lines(documents(enumerate([*urls, *(f"{url}/2" for url in urls)])))
+    assert {r.doc_id for r in found.where("n_repeated > 0").collect()} == set(range(500, 1000))
+
+
+def test_chains_within_one_bucket(documents, monkeypatch):
+    monkeypatch.setattr(similar_lines, "BLOCK", 7)
+    rng = random.Random(6)
+    text = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=400))
+    chain = [text[k : k + 300] for k in range(0, 100, 4)]  # the ends share half of their shingles
+    found = find_repeated_lines(documents(enumerate(chain)))
+    assert {r.doc_id for r in found.where("n_repeated > 0").collect()} == set(range(1, len(chain)))
+
+
 def test_odd_rows(documents):
     rows = [(1, None), (2, ""), (3, " \n\t"), (4, "The same line"), (5, "x\nThe same line\nThe same line"), (None, "the SAME line ")]
     got = {r.doc_id: tuple(r)[1:] for r in find_repeated_lines(documents(rows)).collect()}
