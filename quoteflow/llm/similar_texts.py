@@ -13,7 +13,9 @@ first.  Two filters then choose pairs to verify exactly:
 
 A bucket of k near copies would give k * k pairs.  So each member is first
 verified against the bucket's smallest only, and the R-tree looks for pairs
-between groups that this left apart.
+between groups that this left apart.  A large bucket is dealt into blocks of
+bounded size, and each pair of blocks is one task's work.  A task keeps only
+links that join groups, so unlike families cost time but no memory.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ PERCENT = 80
 BANDS, BAND_HASHES = 50, 5
 GROUPS = 256
 LEAF = 16
+#: Shingles and group counts in one block of a bucket, about 32 MB.
+BLOCK = 4_000_000
 SETS = "doc_id long, n_shingles long, digest binary, bands array<long>"
 
 
@@ -136,12 +140,36 @@ class CountTree:
         return self.order[held]
 
 
-def _candidates(rows: pa.Table) -> pa.Table:
-    """Pairs of one bucket that lie in different components and may link."""
-    ids, parts = rows.column("doc_id").to_numpy(), rows.column("component").to_numpy()
-    points = np.stack([group_counts(np.frombuffer(x.as_py(), np.uint64)) for x in rows.column("shingles")])
-    tree = CountTree(points)
-    found = [(ids[k], ids[n]) for k, point in enumerate(points) for n in tree.near(point) if ids[n] > ids[k] and parts[n] != parts[k]]
+def in_blocks(parted: DataFrame) -> DataFrame:
+    """Members of buckets that hold several components, once for each pair of blocks ``first`` <= ``second`` to compare.
+
+    ``parted`` has ``key``, ``doc_id``, ``n_shingles`` and ``component``.
+    """
+    bucket = Window.partitionBy("key")
+    blocks = F.ceil(F.sum(F.col("n_shingles") + GROUPS).over(bucket) / BLOCK)
+    return (
+        parted.select("*", F.min("component").over(bucket).alias("low"), F.max("component").over(bucket).alias("high"), F.count("*").over(bucket).alias("members"), blocks.alias("blocks"))
+        .where("low != high and members > 2")  # a pair has been verified already
+        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .select("key", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), "block", "doc_id", "component")
+    )
+
+
+def _links_across(rows: pa.Table) -> pa.Table:
+    """Links that join different components, between two blocks of a bucket or inside one."""
+    ids, parts, blocks = (rows.column(c).to_numpy().copy() for c in ("doc_id", "component", "block"))
+    sets = [np.frombuffer(x.as_py(), np.uint64) for x in rows.column("shingles")]
+    inside = rows.column("first")[0] == rows.column("second")[0]
+    ones, others = np.flatnonzero(blocks == blocks.min()), np.flatnonzero(blocks == blocks.max())
+    found = []
+    if inside or blocks.min() != blocks.max():
+        tree = CountTree(np.stack([group_counts(sets[n]) for n in others]))
+        for k in ones:
+            for n in others[tree.near(group_counts(sets[k]))]:
+                if parts[n] != parts[k] and (n > k or not inside) and linked(sets[k], sets[n]):
+                    found.append((ids[k], ids[n]))
+                    parts[parts == parts[n]] = parts[k]
     return pa.table(np.array(found, np.int64).reshape(-1, 2).T.tolist(), names=["a", "b"]).cast(pa.schema([("a", pa.int64()), ("b", pa.int64())]))
 
 
@@ -164,13 +192,13 @@ def group_similar_texts(docs: DataFrame) -> DataFrame:
     equal = filled.groupBy("digest").agg(F.min("doc_id").alias("first"))
     twins = filled.select("doc_id", "digest").join(equal, "digest").where("doc_id != first").select("doc_id", "first")
     bucket = Window.partitionBy("key")
-    buckets = "key long, doc_id long, leader long"
+    buckets = "key long, doc_id long, n_shingles long, leader long"
     (
         filled.join(twins.select("doc_id").distinct(), "doc_id", "left_anti")
-        .select("doc_id", F.explode("bands").alias("key"))
-        .select("key", "doc_id", F.min("doc_id").over(bucket).alias("leader"), F.max("doc_id").over(bucket).alias("last"))
+        .select("doc_id", "n_shingles", F.explode("bands").alias("key"))
+        .select("key", "doc_id", "n_shingles", F.min("doc_id").over(bucket).alias("leader"), F.max("doc_id").over(bucket).alias("last"))
         .where("leader != last")
-        .select("key", "doc_id", "leader")
+        .select("key", "doc_id", "n_shingles", "leader")
         .write.parquet(f"{path}/buckets")
     )
     dealt = spark.read.schema(buckets).parquet(f"{path}/buckets")
@@ -182,13 +210,8 @@ def group_similar_texts(docs: DataFrame) -> DataFrame:
     links = spark.read.schema("a long, b long").parquet(f"{path}/links/step=1")
     known = connected_components(links)
     parted = dealt.join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    apart = (
-        parted.select("key", "doc_id", "component", F.min("component").over(bucket).alias("low"), F.max("component").over(bucket).alias("high"), F.count("*").over(bucket).alias("members"))
-        .where("low != high and members > 2")  # a pair has been verified already
-        .select("key", "doc_id", "component")
-    )
-    across = apart.join(sets, "doc_id").groupBy("key").applyInArrow(_candidates, "a long, b long").distinct()
-    verify(across.join(leaders, ["a", "b"], "left_anti"), sets).write.parquet(f"{path}/links/step=2")
+    across = in_blocks(parted).join(sets, "doc_id").groupBy("key", "first", "second").applyInArrow(_links_across, "a long, b long")
+    across.write.parquet(f"{path}/links/step=2")
     every = links.union(spark.read.schema("a long, b long").parquet(f"{path}/links/step=2")).union(twins.select("doc_id", "first"))
     return (
         signed.select("doc_id", "n_shingles")
