@@ -41,12 +41,15 @@ LOOKALIKES = dict(
 )
 DIGIT_WORDS = {word: str(k) for k, word in enumerate("zero one two three four five six seven eight nine".split())}
 DIGIT_WORD = f"(?:{'|'.join(DIGIT_WORDS)})"
-SPELLED = re.compile(rf"{DIGIT_WORD}(?:[ -]+{DIGIT_WORD})+\b", re.I)
+#: Digit words in a row, or a single one beside a numeral.
+SPELLED = re.compile(rf"{DIGIT_WORD}(?:[ -]+{DIGIT_WORD})+\b|{DIGIT_WORD}(?=[ -][0-9])|(?<=[0-9][ -]){DIGIT_WORD}\b", re.I)
 PLUS = re.compile(r"\bplus *(?=[0-9])", re.I)
 BRACKETED = re.compile(r" *[\[({<] *(at|dot) *[\])}>] *", re.I)
 SPACED_AT = re.compile(r"(?<=[A-Za-z0-9]) +at +(?=[A-Za-z0-9-]+(?: +dot +[A-Za-z0-9-]+)+)", re.I)
 SPACED_DOT = re.compile(r"(?<=[A-Za-z0-9]) +dot +(?=[A-Za-z0-9])", re.I)
 DOTTED_DIGIT = re.compile(rf"(?<=\.){DIGIT_WORD}\b|\b{DIGIT_WORD}(?=\.)", re.I)
+#: Where lower-case text may hold a digit word that belongs to a number.
+NUMBER_WORD = re.compile(rf"{DIGIT_WORD}(?:[ -]+{DIGIT_WORD}|[ .-][0-9]|\.{DIGIT_WORD})|[0-9][ .-]{DIGIT_WORD}\b")
 INVISIBLE = re.compile("[­​-‍⁠﻿]+")
 
 
@@ -105,7 +108,8 @@ def normalise(text: str) -> Traced | None:
     plain = text.translate(table) if not text.isascii() and odd.search(text) else text
     small = plain.lower()
     dotted = " dot " in small or BRACKETED.search(small)
-    if plain is text and not dotted and not SPELLED.search(small) and (text.isascii() or not INVISIBLE.search(text)):
+    spelled = NUMBER_WORD.search(small) or "plus" in small and PLUS.search(small)
+    if plain is text and not dotted and not spelled and (text.isascii() or not INVISIBLE.search(text)):
         return None
     traced = Traced(plain)
     traced.rewrite(INVISIBLE, _all(""))

@@ -63,6 +63,21 @@ def test_disguises_map_back_to_the_source(kind, disguise):
     assert plain == by_pattern(text)
 
 
+@pytest.mark.parametrize(
+    ("kind", "disguise"),
+    [
+        ("phone", "plus 1 499 555 6503"),
+        ("ip", "192.168.one.1"),
+        ("ip", "one.two.three.four"),
+        ("card", "4111 1111 1111 111 one"),
+        ("card", "four 111 1111 1111 1111"),
+    ],
+)
+def test_a_disguise_in_plain_ascii_text(kind, disguise):
+    text = f"Written: {disguise}, end"
+    assert identifiers(text) == ([], [(kind, 9, 9 + len(disguise))])
+
+
 @pytest.mark.parametrize("text", ["Look at one or two of the ten at noon.", "Meet at example.com on day one.", "Tout est là, à l'été.", "The dot is at the end (at last)."])
 def test_clean_prose_has_none(text):
     assert identifiers(text) == ([], [])
