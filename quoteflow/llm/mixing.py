@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 STRATUM_DOCS = 5_000
+#: Seeded choices of a stratum's large documents, of which the best is taken.
+CHOICES = 64
 
 
 def n_words(text: Column) -> Column:
@@ -62,15 +64,14 @@ def mix_sources(
 
     The fractional repetition is drawn in strata of about ``STRATUM_DOCS``
     documents of one source.  Documents of over 1 % of a stratum are drawn one
-    by one; the others fill up to the stratum's share in a seeded random
-    order, so the source comes near its target and no window holds a whole
-    source.  The draw depends on ``doc_id`` and ``seed`` alone.  Null and
+    by one, ``CHOICES`` times, and the draw counts that the others can best
+    fill up to the stratum's share.  They do so in a seeded random order, so
+    the source comes near its target and no window holds a whole source.  The draw depends on ``doc_id`` and ``seed`` alone.  Null and
     empty texts have size 0; equal rows with one ``doc_id`` count each.
     """
     sized = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", n_words(F.col("text")).alias("size"))
     targets = source_targets(sized, weights, share, max_epochs).withColumnRenamed("source", "of_source")
     draw = F.xxhash64(F.coalesce("doc_id", F.lit(-1)), F.lit(seed))
-    uniform = F.shiftrightunsigned(draw, 11) / F.lit(float(2**53))
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     drawn = (
         sized.join(targets, F.col("source").eqNullSafe(F.col("of_source")))
@@ -82,11 +83,18 @@ def mix_sources(
     )
     stratum = Window.partitionBy("source", "stratum")
     filled = stratum.orderBy("large", "draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    chosen = lambda k: F.col("large") & (F.shiftrightunsigned(F.xxhash64("draw", k), 11) / F.lit(float(2**53)) < F.col("part"))
+    total = lambda taken: F.sum(F.when(taken, F.col("size")).otherwise(0)).over(stratum)
+    lefts = F.array(*[F.col("part") * F.col("words") - total(chosen(F.lit(k))) for k in range(CHOICES)])
+    missed = F.transform("lefts", lambda left, k: F.struct(F.greatest(-left, left - F.col("small_words"), F.lit(0.0)), k.alias("choice")))
     return (
         drawn.withColumn("words", F.sum("size").over(stratum))
         .withColumn("large", F.col("size") * 100 > F.col("words"))
-        .withColumn("large_taken", F.col("large") & (uniform < F.col("part")))
-        .withColumn("left", F.col("part") * F.col("words") - F.sum(F.when(F.col("large_taken"), F.col("size")).otherwise(0)).over(stratum))
+        .withColumn("small_words", total(~F.col("large")))
+        .withColumn("lefts", lefts)
+        .withColumn("choice", F.array_min(missed)["choice"])
+        .withColumn("large_taken", chosen(F.col("choice")))
+        .withColumn("left", F.get("lefts", "choice"))
         .withColumn("small_taken", ~F.col("large") & (F.sum("size").over(filled) - F.col("size") / 2 <= F.col("left")))
         .withColumn("copies", F.col("whole") + (F.col("large_taken") | F.col("small_taken")).cast("long"))
         .select("doc_id", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))

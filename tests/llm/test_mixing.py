@@ -50,6 +50,17 @@ def test_targets_match_repeated_clamping(documents, rows):
         assert words == pytest.approx(want[name], rel=0.03, abs=30)
 
 
+def test_small_sources_of_long_texts_meet_their_targets(documents):
+    rng = random.Random(4)
+    rows = [(k, "w " * int(rng.lognormvariate(5, 1)), None, f"s{k % 12:02}") for k in range(12 * 40)]
+    got = mix_sources(documents(rows)).collect()
+    taken, target = defaultdict(int), {}
+    for r in got:
+        taken[r.doc_id % 12] += r.taken
+        target[r.doc_id % 12] = r.target
+    assert dict(taken) == pytest.approx(target, rel=0.03)
+
+
 def test_reruns_agree_whatever_the_layout(documents, rows):
     docs = documents(rows)
     first = mix_sources(docs).orderBy("doc_id").collect()
