@@ -9,16 +9,17 @@ return a lazy DataFrame.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.catalog import MarketData
-from quoteflow.plans import analytics, history, monitoring, payloads, prices, quality, reports, staging, studies
-from quoteflow.plans.ingest import run_ingest
+from quoteflow.plans import analytics, history, ingest, monitoring, payloads, prices, quality, reports, staging, studies
 from quoteflow.plans.refresh import refresh
 from quoteflow.plans.contracts import CONTRACTS, DIM_DATE, DIM_SECURITY, conform, contract_differences, require_contract
 from quoteflow.plans.publish import merge_fact, read_fact, write_fact
+from quoteflow.plans.warehouse import Warehouse, after_all_deliveries, fact_differences
 from quoteflow.session import new_work_dir
 from quoteflow.sources import archive
 from quoteflow.sources.tables import write_table
@@ -30,6 +31,7 @@ from quoteflow.streaming.sentiment import read_daily_sentiment, start_sentiment
 from quoteflow.streaming.sources import table_stream
 
 DEFAULT_CUTOFF = dt.datetime(2025, 12, 1, 0, 0, 0)
+SCHEDULED_RUNS = (dt.datetime(2025, 11, 3, 6), dt.datetime(2025, 12, 1, 6), dt.datetime(2025, 12, 15, 6))
 
 
 def _data(spark: SparkSession, root: str) -> MarketData:
@@ -196,6 +198,23 @@ def fact_incremental_merge(spark: SparkSession, root: str, cutoff: dt.datetime =
     return read_fact(spark, target)
 
 
+def refresh_parity(spark: SparkSession, root: str, run_times: Sequence[dt.datetime] = SCHEDULED_RUNS) -> DataFrame:
+    """Where the fact of a scheduled load departs from a full rebuild.
+
+    The load runs at each of ``run_times`` and once after all deliveries, on
+    tables that persist.  It never revisits dates before the fact's greatest
+    one, so corrections that came late show up here.
+    """
+    source = _data(spark, root)
+    store = Warehouse(spark, new_work_dir(spark, "scheduled_load"))
+    last = after_all_deliveries(source)
+    for run_time in (*run_times, *([last] if last else [])):
+        store.load(source, run_time)
+    rebuilt = store.data(source)
+    rebuilt.materialize("stage_prices", f"{store.path}/work/rebuilt", ("symbol", "date"))
+    return fact_differences(store.fact(), rebuilt.daily_fact)
+
+
 def risk_monitor(spark: SparkSession, root: str) -> DataFrame:
     """Risk mart: volatilities, beta, drawdowns, distance from the high."""
     return _data(spark, root).risk_monitor
@@ -419,7 +438,23 @@ def ingest_batch(spark: SparkSession, root: str) -> DataFrame:
     Rejected and incomplete documents are written to a quarantine table.
     """
     work = new_work_dir(spark, "ingest")
-    return run_ingest(spark, _data(spark, root).payloads, f"{work}/raw", f"{work}/quarantine")
+    return ingest.run_ingest(spark, _data(spark, root).payloads, f"{work}/raw", f"{work}/quarantine")
+
+
+def ingest_selected(
+    spark: SparkSession,
+    root: str,
+    symbols: str = " baaab, BAAAL,,qzsp ,BAAAB",
+    endpoints: str = "prices,technicals,overview,earnings,news,economic",
+    store: str | None = None,
+) -> DataFrame:
+    """Ingest the documents of chosen symbols and endpoints; one row per request.
+
+    ``store`` is the folder of the raw tables that take in the rows; without
+    one they start empty in a fresh folder.
+    """
+    requests = ingest.requested(spark, symbols, endpoints)
+    return ingest.ingest_selected(spark, _data(spark, root).payloads, requests, store or new_work_dir(spark, "ingest_selected"))
 
 
 def archive_write(spark: SparkSession, root: str) -> DataFrame:
@@ -453,20 +488,22 @@ def raw_price_upsert(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{work}/price_rows")
 
 
-def daily_refresh(spark: SparkSession, root: str, run_ts: dt.datetime | None = None) -> DataFrame:
-    """One scheduled run over the tables under ``root``; returns the run report.
+def daily_refresh(
+    spark: SparkSession, root: str, run_ts: dt.datetime | None = None, store: str | None = None
+) -> DataFrame:
+    """One scheduled run over what has arrived under ``root``; returns the run report.
 
-    ``run_ts`` defaults to the schedule's next 06:00 UTC slot after the latest
-    load into the price table, so the documents ingested by this run are the
-    newest version of every key they touch.
+    ``store`` is the folder whose tables persist between runs; without one, the
+    run starts from nothing in a fresh folder.  ``run_ts`` defaults to the
+    schedule's next 06:00 UTC slot after the latest load into the price table.
     """
     if run_ts is None:
-        latest = _data(spark, root).price_rows.agg(F.max("loaded_at")).first()[0]
+        latest = _data(spark, root).price_rows.agg(F.max("loaded_at").cast("timestamp_ntz")).first()[0]
         if latest is None:
             latest = dt.datetime.now(dt.UTC).replace(tzinfo=None)
         slot = dt.datetime(latest.year, latest.month, latest.day, 6, 0, 0)
         run_ts = slot if slot > latest else slot + dt.timedelta(days=1)
-    return refresh(spark, root, new_work_dir(spark, "daily_refresh"), run_ts, gate_checks)
+    return refresh(spark, root, store or new_work_dir(spark, "daily_refresh"), run_ts, gate_checks)
 
 
 # Streaming.
@@ -569,9 +606,21 @@ def refetch_queue(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.refetch_queue(_data(spark, root).payloads)
 
 
-def snapshot_runs(spark: SparkSession, root: str) -> DataFrame:
-    """The fundamentals versions that each daily snapshot run opened."""
-    return history.snapshot_log(_data(spark, root).stage_overview)
+def snapshot_runs(spark: SparkSession, root: str, single_runs: int = 3) -> DataFrame:
+    """What each daily snapshot run changed in a stored fundamentals history.
+
+    The history is first filled with all but the newest ``single_runs`` days of
+    loads, which are then applied one run at a time.
+    """
+    path = new_work_dir(spark, "snapshot_history")
+    loads = history.daily_runs(_data(spark, root).stage_overview)
+    day = F.to_date("loaded_at")
+    days = sorted(r[0] for r in loads.select(day).distinct().orderBy(day.desc()).limit(single_runs).collect())
+    filled = loads.where(day < days[0]) if days else loads
+    history.apply_snapshot(spark, path, "before", filled)
+    for run_date in days:
+        history.apply_snapshot(spark, path, f"on-{run_date}", loads.where(day == F.lit(run_date)))
+    return history.snapshot_log(history.stored_versions(spark, path))
 
 
 # Studies.

@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quoteflow.operators import asof_join, latest_per_key
 from quoteflow.plans.staging import MACRO_INDICATORS
+from quoteflow.session import exists
 
 # Columns whose change opens a new fundamentals version.  Name, exchange,
 # currency and country changes alone are ignored.
@@ -30,6 +32,20 @@ TRACKED = [
 ]
 HISTORY_COLUMNS = ["symbol", "company_name", *TRACKED, "valid_from", "valid_to"]
 
+_TEXT = ["symbol", "company_name", "sector", "industry"]
+#: Columns of a stored history; ``run`` is the folder of the run that wrote a row.
+STORED_VERSIONS = T.StructType(
+    [T.StructField(c, T.StringType() if c in _TEXT else T.DoubleType()) for c in HISTORY_COLUMNS[:-2]]
+    + [
+        T.StructField("valid_from", T.TimestampType()),
+        T.StructField("valid_to", T.TimestampType()),
+        T.StructField("version", T.IntegerType()),
+        T.StructField("changed_columns", T.ArrayType(T.StringType())),
+        T.StructField("is_open", T.BooleanType()),
+        T.StructField("run", T.StringType()),
+    ]
+)
+
 # The open end of a validity interval when closed for range lookups.
 OPEN_END = dt.datetime(9999, 12, 31, 0, 0, 0)
 
@@ -69,61 +85,67 @@ def fundamentals_snapshot(staged_overview: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_log(staged_overview: DataFrame) -> DataFrame:
-    """What each daily snapshot run changed: one row per version that it opened.
+def daily_runs(staged_overview: DataFrame) -> DataFrame:
+    """What one snapshot run a day sees anew: each symbol's latest load of each UTC date."""
+    dated = staged_overview.withColumn("_run_date", F.to_date("loaded_at"))
+    return latest_per_key(dated, ["symbol", "_run_date"], ["loaded_at", "source_s3_key"]).drop("_run_date")
+
+
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    if not exists(spark, path):
+        return spark.createDataFrame([], STORED_VERSIONS)
+    return spark.read.schema(STORED_VERSIONS).parquet(path)
+
+
+def apply_snapshot(spark: SparkSession, path: str, run: str, loads: DataFrame) -> None:
+    """Apply snapshot runs to the history stored at ``path``.
 
-    A run sees each symbol's latest load of its date, so a load superseded on
-    the same date leaves no trace.
+    ``loads`` holds the overview loads that earlier runs have not seen, one per
+    symbol and load time.  A load without an open version opens one; a load
+    whose tracked values differ from the open version (NULL equal to NULL)
+    closes it and opens the next at the same time.  Loads no newer than the
+    open version are ignored.
+
+    ``run`` names the run and sorts after all earlier ones.  A run writes the
+    versions that it closed and all that are open after it, so closed versions
+    are never rewritten, and a repeated run replaces its own files alone.
     """
-    dated = staged_overview.withColumn("run_date", F.to_date("loaded_at"))
-    runs = latest_per_key(dated, ["symbol", "run_date"], ["loaded_at", "source_s3_key"])
-    w = Window.partitionBy("symbol").orderBy("run_date")
-    compared = runs.withColumn("_first", F.row_number().over(w) == 1).withColumn("_before", F.lag(F.struct(*TRACKED)).over(w))
+    stored = _stored(spark, path).where(F.col("run") < run)
+    opened = stored.where(F.col("is_open") & (F.col("run") == stored.agg(F.max("run")).scalar())).drop("run", "is_open")
+    loaded = loads.select("symbol", "company_name", *TRACKED, F.col("loaded_at").alias("valid_from"))
+    symbol = Window.partitionBy("symbol")
+    w = symbol.orderBy("valid_from", F.col("version").asc_nulls_last())
+    known = F.col("version").isNotNull()
     differing = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col("_before")[c]), F.lit(c)) for c in sorted(TRACKED)]))
-    opened = compared.withColumn("changed_columns", F.when(~F.col("_first"), differing)).where("_first or size(changed_columns) > 0")
-    return opened.select(
-        "run_date",
-        "symbol",
-        F.when(F.col("_first"), "opened").otherwise("changed").alias("action"),
-        "changed_columns",
-        F.row_number().over(w).alias("version"),
+    versions = (
+        opened.unionByName(loaded, allowMissingColumns=True)
+        .withColumn("_since", F.max(F.when(known, F.col("valid_from"))).over(symbol))
+        .where(known | F.col("_since").isNull() | (F.col("valid_from") > F.col("_since")))
+        .withColumn("_before", F.lag(F.struct(*TRACKED)).over(w))
+        .withColumn("changed_columns", F.when(known, F.col("changed_columns")).when(F.col("_before").isNotNull(), differing))
+        .where(known | F.col("_before").isNull() | (F.size("changed_columns") > 0))
+        .withColumn("valid_to", F.lead("valid_from").over(w))
+        .withColumn("version", (F.coalesce(F.max("version").over(symbol), F.lit(0)) + F.count(F.when(~known, 1)).over(w)).cast("int"))
+        .withColumn("is_open", F.col("valid_to").isNull())
     )
+    versions.select([f.name for f in STORED_VERSIONS if f.name != "run"]).write.mode("overwrite").parquet(f"{path}/run={run}")
 
 
-def apply_snapshot_run(history: DataFrame, current: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Apply one snapshot run to an existing history (an SCD2 merge).
+def stored_versions(spark: SparkSession, path: str) -> DataFrame:
+    """All versions of a stored history, with ``version`` and the ``changed_columns`` that opened it."""
+    stored = _stored(spark, path)
+    return stored.where(~F.col("is_open") | (F.col("run") == stored.agg(F.max("run")).scalar())).drop("run", "is_open")
 
-    ``current`` holds at most one staged overview row per symbol.  A symbol
-    whose tracked values differ from its open version (NULL-safe) closes that
-    version at ``run_ts`` and opens a new one; a new symbol opens its first
-    version; symbols absent from the run stay open.  Re-applying a run that is
-    already applied changes nothing, because the open version then equals the
-    current row.
-    """
-    ts = F.lit(run_ts).cast("timestamp")
-    hist = history.select(*HISTORY_COLUMNS)
-    open_v = hist.where(F.col("valid_to").isNull()).select(
-        "symbol", F.struct(*TRACKED).alias("_open")
-    )
-    cur = current.select("symbol", "company_name", *TRACKED)
-    compared = cur.join(open_v, "symbol", "left")
-    changed = compared.where(
-        F.col("_open").isNull() | ~F.col("_open").eqNullSafe(F.struct(*TRACKED))
-    )
-    opened = changed.select(
-        "symbol", "company_name", *TRACKED,
-        ts.alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"),
-    )
-    closing = changed.where(F.col("_open").isNotNull()).select(
-        "symbol", F.lit(True).alias("_closing")
-    )
-    updated = hist.join(closing, "symbol", "left").select(
-        *[c for c in HISTORY_COLUMNS if c != "valid_to"],
-        F.when(F.col("valid_to").isNull() & F.col("_closing"), ts)
-        .otherwise(F.col("valid_to"))
-        .alias("valid_to"),
+
+def snapshot_log(versions: DataFrame) -> DataFrame:
+    """What each daily snapshot run changed: one row per version that it opened."""
+    return versions.select(
+        F.to_date("valid_from").alias("run_date"),
+        "symbol",
+        F.when(F.col("version") == 1, "opened").otherwise("changed").alias("action"),
+        "changed_columns",
+        "version",
     )
-    return updated.unionByName(opened).select(*HISTORY_COLUMNS)
 
 
 def fundamentals_intervals(history: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteflow.functions import normalize_symbols
 from quoteflow.operators.upsert import merge_latest
 from quoteflow.plans.payloads import (
     ECONOMIC_ENDPOINTS,
@@ -20,14 +21,26 @@ from quoteflow.plans.payloads import (
     ITEM_COLUMNS,
     ITEM_KEY,
     NEWS_ENDPOINT,
+    NO_SYMBOL,
     OVERVIEW_ENDPOINT,
     PRICE_ENDPOINT,
     TECHNICAL_ENDPOINTS,
     Ingested,
+    load_counts,
 )
-from quoteflow.plans.staging import DELIVERY_ORDER
 from quoteflow.session import exists
-from quoteflow.sources.raw import RAW_KEYS, SCHEMAS
+from quoteflow.sources.tables import overwrite_partitions
+
+#: What each name in a list of endpoints asks for.
+REQUESTS = {
+    "prices": [PRICE_ENDPOINT],
+    "technicals": TECHNICAL_ENDPOINTS,
+    **{name: [name] for name in TECHNICAL_ENDPOINTS},
+    "overview": [OVERVIEW_ENDPOINT],
+    "earnings": [EARNINGS_ENDPOINT],
+    "news": [NEWS_ENDPOINT],
+    "economic": ECONOMIC_ENDPOINTS,
+}
 
 # Cross-run ordering of raw items: run date, lineage key, then record text.
 ITEM_ORDER = ["dt", "source_key", "record"]
@@ -80,17 +93,46 @@ def raw_tables(items: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def upsert_raw(existing: dict[str, DataFrame], batch: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Upsert each raw table: the newest delivery of each key stays, whichever arrives last.
 
-    Overview loads are an append log (one row per load), so they are unioned.
+def requested(spark: SparkSession, symbols: str, endpoints: str) -> DataFrame:
+    """The requests that two comma lists stand for: one row per ``endpoint`` and ``symbol``.
+
+    Entries are trimmed, blank ones dropped, and repeats count once.  Symbols
+    are upper-cased; unknown endpoints are ignored.  An economic series is
+    asked for once, whatever the symbols.
+    """
+    names = sorted({e for entry in endpoints.split(",") for e in REQUESTS.get(entry.strip(), [])})
+    wanted = normalize_symbols(spark.range(1).select(F.lit(symbols).alias("symbols"))).distinct()
+    each = lambda kept: F.explode(F.array(*map(F.lit, kept)).cast("array<string>")).alias("endpoint")
+    by_symbol = wanted.select(each([e for e in names if e not in ECONOMIC_ENDPOINTS]), "symbol")
+    series = spark.range(1).select(each([e for e in names if e in ECONOMIC_ENDPOINTS]), F.lit(NO_SYMBOL).alias("symbol"))
+    return by_symbol.union(series)
+
+
+def ingest_selected(spark: SparkSession, landed: DataFrame, requests: DataFrame, path: str) -> DataFrame:
+    """Ingest only the documents of ``requests``; returns what each request brought.
+
+    The raw rows under ``{path}/raw`` lie in one folder per endpoint and symbol.
+    Only folders that a request brought rows for are read and replaced.
+    Rejected documents are added to ``{path}/quarantine``, a folder per run.
     """
-    out = {}
-    for name, new in batch.items():
-        old = existing[name].select(*SCHEMAS[name].fieldNames())
-        new = new.select(*SCHEMAS[name].fieldNames())
-        if name == "overview_loads":
-            out[name] = old.unionByName(new)
-        else:
-            out[name] = merge_latest(old, new, RAW_KEYS[name], DELIVERY_ORDER)
-    return out
+    run, parts = Ingested(landed, requests), ["endpoint", "symbol"]
+    name = uuid.uuid4().hex[:12]
+    raw, staging = f"{path}/raw", f"{path}/staging/{name}"
+    items = run.raw.withColumn("symbol", F.coalesce("symbol", F.lit(NO_SYMBOL)))
+    if exists(spark, raw):
+        before = spark.read.schema(items.schema).parquet(raw).join(requests, parts, "left_semi")
+        items = merge_latest(before.select(*ITEM_COLUMNS), items, ITEM_KEY, ITEM_ORDER)
+    items.write.partitionBy(*parts).parquet(staging)
+    overwrite_partitions(spark.read.schema(items.schema).parquet(staging), raw, parts, ["item_key"])
+    run.quarantine.write.parquet(f"{path}/quarantine/run={name}")
+    counts = ["documents", "rows_loaded", "soft_skips", "hard_failures"]
+    found = requests.join(load_counts(run, parts), parts, "left")
+    return found.select(*parts, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])
+
+
+def read_selected(spark: SparkSession, path: str) -> DataFrame:
+    """The raw rows that selected ingests have stored under ``path``."""
+    schema = "item_key string, report_type string, record string, source_key string, dt date, endpoint string, symbol string"
+    rows = spark.read.schema(schema).parquet(f"{path}/raw")
+    return rows.withColumn("symbol", F.nullif("symbol", F.lit(NO_SYMBOL))).select(*ITEM_COLUMNS)

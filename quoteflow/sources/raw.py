@@ -79,7 +79,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
-
-def read_seed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Load a seed list (watchlist or sector map) from CSV with its schema."""
-    return spark.read.csv(path, header=True, schema=SCHEMAS[name])

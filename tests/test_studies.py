@@ -8,6 +8,7 @@ import random
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from quoteflow.plans import history, monitoring, studies
 from quoteflow.plans.staging import stage_macro
@@ -182,8 +183,8 @@ def test_return_correlations(spark):
     assert not got
 
 
-def test_snapshot_log(spark):
-    """Applying the runs one at a time opens the same versions."""
+def test_snapshots_applied_to_a_stored_history(spark, tmp_path):
+    """Stored runs open the versions that a plain loop over the days opens, in any grouping of runs."""
     rng = random.Random(2)
     blank = dict.fromkeys(history.TRACKED)
     loads = []
@@ -204,4 +205,26 @@ def test_snapshot_log(spark):
             if changed != []:
                 held[symbol] = now, version + 1
                 want.append((day, symbol, "changed" if version else "opened", changed, version + 1))
-    assert len(want) > 5 and rows(history.snapshot_log(table)) == sorted(want, key=repr)
+    assert len(want) > 5
+    loads, day = history.daily_runs(table), F.to_date("loaded_at")
+    days = sorted(r[0] for r in loads.select(day).distinct().collect())
+    log = lambda: rows(history.snapshot_log(history.stored_versions(spark, path)))
+    for cuts in ([days[-1]], [days[2], days[5], days[6], days[-1]]):
+        path, since = str(tmp_path / str(len(cuts))), dt.date(2000, 1, 1)
+        for until in cuts:
+            new = loads.where((day > F.lit(since)) & (day <= F.lit(until)))
+            history.apply_snapshot(spark, path, str(until), new)
+            since = until
+        assert log() == sorted(want, key=repr)
+        history.apply_snapshot(spark, path, str(since), new)  # again
+        history.apply_snapshot(spark, path, f"{since}-late", loads)  # loads that were applied before
+        assert log() == sorted(want, key=repr)
+    versions = history.stored_versions(spark, path)
+    ends = versions.where("valid_to is not null").select("symbol", F.col("valid_to").alias("valid_from"))
+    assert ends.exceptAll(versions.select("symbol", "valid_from")).count() == 0
+    assert versions.where("valid_to is null").count() == len(held)
+    every_load = history.snapshot_runs(table)
+    history.apply_snapshot(spark, f"{path}-all", "1", every_load.where(day <= F.lit(days[4])))
+    history.apply_snapshot(spark, f"{path}-all", "2", every_load.where(day > F.lit(days[4])))
+    stored = history.stored_versions(spark, f"{path}-all").select(*history.HISTORY_COLUMNS)
+    assert rows(stored) == rows(history.fundamentals_snapshot(table))
