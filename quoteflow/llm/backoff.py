@@ -33,7 +33,8 @@ ORDER = 3
 BACKOFF = 0.4
 SLICE_WORDS = 700_000
 PART_WORDS = 1_500_000
-#: Within its partition an n-gram is known by so many bytes of its hash.
+#: Within its partition an n-gram is known by so many bytes of its hash.  In a full
+#: partition a few n-grams share them, and get each other's counts added.
 KEY_BYTES = 5
 REQUESTS = "part long, slice long, size int, keys binary, counts binary"
 ANSWERS = "slice long, part long, totals binary"
@@ -73,18 +74,16 @@ class SliceGrams:
         held = [depth >= k for k in range(order)]
         hashes = [shingle_hashes(words, k + 1)[held[k][k:]] for k in range(order)]
         distinct, place, count = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
-        part = distinct % np.uint64(parts)
-        key = distinct // np.uint64(parts) & np.uint64((1 << 8 * KEY_BYTES) - 1)
-        order_in_parts = np.lexsort((key, part))
-        number = np.empty(len(distinct), np.int64)
-        number[order_in_parts] = np.arange(len(distinct))
+        width = 2**64 // parts + 1  # a partition counts a range of hashes, so that they are in its order already
+        part = distinct // np.uint64(width)
+        key = distinct % np.uint64(width) >> np.uint64(max(0, width.bit_length() - 8 * KEY_BYTES))
         gram, start = [], 0
         for k in range(order):
             numbers = np.full(len(words), -1)
-            numbers[held[k]] = number[place[start : start + len(hashes[k])]]
+            numbers[held[k]] = place[start : start + len(hashes[k])]
             gram.append(numbers)
             start += len(hashes[k])
-        return cls(size, doc_of, depth, gram, part[order_in_parts].astype(np.int64), key[order_in_parts], count[order_in_parts])
+        return cls(size, doc_of, depth, gram, part.astype(np.int64), key, count)
 
     def requests(self, slice_: int) -> Iterator[tuple]:
         parts, begins = np.unique(self.part, return_index=True)
@@ -139,7 +138,7 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
     words = docs.agg(F.coalesce(F.sum(n_words(F.col("text"))), F.lit(0))).first()[0]
-    slices, parts = -(-words // SLICE_WORDS) or 1, -(-words // PART_WORDS) or 1
+    slices, parts = -(-words // SLICE_WORDS) or 1, max(2, -(-words // PART_WORDS))
     dealt = texts.withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.lit(slices)).cast("long")).repartition("slice")
     in_order = lambda rows: rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     grams = lambda rows: SliceGrams.of([x.as_py() or b"" for x in rows.column("text")], order, parts)

@@ -43,6 +43,7 @@ class WordTokens(dict):
     For vocabularies that drop white space and case, the ids of a text are
     those of its lower-case words one after another.  New words are encoded
     together, with a special token between them that shows where each ends.
+    Words that may hold a special token keep their case, which decides that.
     """
 
     def __init__(self, path: str) -> None:
@@ -64,9 +65,14 @@ class WordTokens(dict):
             self.update(zip(part, (raw[a:b] for a, b in zip([0, *(ends + 4).tolist()], [*ends.tolist(), len(raw)], strict=True)), strict=True))
         self.update((word, self._ids(word.decode()).tobytes()) for word in words if self.first_character in word)
 
+    def _split(self, text: bytes) -> list[bytes]:
+        if self.first_character not in text:
+            return text.lower().split()
+        return [word if self.first_character in word else word.lower() for word in text.split()]
+
     def of(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each text."""
-        split = [text.lower().split() for text in texts]
+        split = list(map(self._split, texts))
         every = set().union(*split)
         new = every.difference(self)
         if len(self) + len(new) > REMEMBERED:

@@ -22,7 +22,7 @@ def test_block_round_trip(bits, n):
 def test_files_hold_what_the_tokenizer_gives_for_whole_texts(spark, documents, bits):
     # Made up for the test: odd white space, marks and special tokens.
     texts = [
-        "It's the FIRST text, isn't it?\n\tEnd\x0b.", None, "", "  \n ", "Éä ünï 12345 ###$$ ΣΑΣ <|endoftext|>x",
+        "It's the FIRST text, isn't it?\n\tEnd\x0b.", None, "", "  \n ", "Éä ünï 12345 ###$$ ΣΑΣ <|endoftext|>x <|ENDOFTEXT|> A<B <B",
         "word " * 3000, "a b c ́d", "same", "same",
     ]
     rows = [(10 * (len(texts) - k), t) for k, t in enumerate(texts)] + [(10, "same"), (None, "no id")]
