@@ -18,7 +18,7 @@ from quoteflow.catalog import MarketData
 from quoteflow.plans import analytics, history, ingest, monitoring, payloads, prices, quality, reports, staging, studies
 from quoteflow.plans.refresh import refresh
 from quoteflow.plans.contracts import CONTRACTS, DIM_DATE, DIM_SECURITY, conform, contract_differences, require_contract
-from quoteflow.plans.publish import merge_fact, read_fact, write_fact
+from quoteflow.plans.publish import merge_fact, read_fact, write_checked_fact, write_fact
 from quoteflow.plans.warehouse import Warehouse, after_all_deliveries, fact_differences
 from quoteflow.session import new_work_dir
 from quoteflow.sources import archive
@@ -179,11 +179,15 @@ def _with_staged_prices(spark: SparkSession, root: str, work: str) -> MarketData
     return md
 
 
-def daily_fact(spark: SparkSession, root: str) -> DataFrame:
-    """The flagship fact: contract-checked, written by month, read back."""
-    work = new_work_dir(spark, "daily_fact")
+def daily_fact(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The flagship fact: contract-checked, written by month, read back.
+
+    ``path`` is the folder to write to, a fresh one by default.  The counts of
+    rows that break a rule lie beside the fact, in ``fact_checks``.
+    """
+    work = path or new_work_dir(spark, "daily_fact")
     md = _with_staged_prices(spark, root, work)
-    write_fact(md.daily_fact, f"{work}/fact")
+    write_checked_fact(spark, md.daily_fact, f"{work}/fact", quality.fact_rules())
     return read_fact(spark, f"{work}/fact")
 
 

@@ -7,7 +7,9 @@ statistics.  An incremental load rewrites only the months it touches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +18,7 @@ from quoteflow.sources.tables import overwrite_partitions, with_month, write_tab
 from quoteflow.session import exists
 
 MONTH = "month"
+CHECKS = "check_name string, failures long, status string"
 #: An empty table has no file to take the columns from.
 STORED = T.StructType([*FACT.fields, T.StructField(MONTH, T.StringType())])
 
@@ -26,6 +29,18 @@ def write_fact(fact: DataFrame, path: str) -> None:
     write_table(with_month(fact), path, [MONTH], ["symbol", "date"])
 
 
+def write_checked_fact(spark: SparkSession, fact: DataFrame, path: str, rules: Mapping[str, Column]) -> None:
+    """Write the fact with a report of its checks beside it, at ``{path}_checks``.
+
+    ``rules`` are the conditions that a bad row meets.  They are counted while
+    the rows are written, so the checks take no pass of their own.
+    """
+    checks = Observation("fact checks")
+    write_fact(fact.observe(checks, *[F.count_if(bad).alias(name) for name, bad in rules.items()]), path)
+    report = [(name, checks.get.get(name, 0), "fail" if checks.get.get(name) else "pass") for name in rules]
+    write_table(spark.createDataFrame(report, CHECKS).coalesce(1), f"{path}_checks")
+
+
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
     """Read the published fact back in contract order (without the month column)."""
     return conform(spark.read.schema(STORED).parquet(path), FACT)

@@ -157,6 +157,20 @@ def check_no_fabricated_sentiment(fact: DataFrame) -> DataFrame:
     return rows.select("symbol", "date", "avg_ticker_sentiment")
 
 
+def fact_rules(as_of: dt.date = DEFAULT_AS_OF) -> dict[str, Column]:
+    """Conditions that a fact row violates, by rule, for counting in the pass that writes the fact."""
+    breaks = lambda holds: F.coalesce(~holds, F.lit(False))  # a null passes
+    return {
+        "close_present": F.col("close").isNull(),
+        "article_count_present": F.col("article_count").isNull(),
+        "close_positive": breaks(F.col("close") > 0),
+        "rsi_0_100": breaks(F.col("rsi").between(0, 100)),
+        "article_count_nonneg": breaks(F.col("article_count") >= 0),
+        "no_future_dates": breaks(F.col("date") <= F.lit(as_of)),
+        "no_fabricated_sentiment": (F.col("article_count") == 0) & F.col("avg_ticker_sentiment").isNotNull(),
+    }
+
+
 def check_no_overlap(intervals: DataFrame) -> DataFrame:
     """Ordered pairs of versions of one symbol whose half-open intervals overlap.
 

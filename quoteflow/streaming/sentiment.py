@@ -53,6 +53,10 @@ def _articles_in_days(spark: SparkSession, log_root: str, days: DataFrame) -> Da
     return dated.join(days, DAY_KEY, "left_semi").select(*ARTICLE_KEY)
 
 
+#: Columns of the written days.
+DAILY = "symbol string, date date, avg_ticker_sentiment double, avg_overall_sentiment double, article_count long, batch_id long"
+
+
 def start_sentiment(stream: DataFrame, out_root: str, checkpoint: str) -> None:
     """Run over everything available; restartable from ``checkpoint``."""
     spark = stream.sparkSession
@@ -67,6 +71,9 @@ def start_sentiment(stream: DataFrame, out_root: str, checkpoint: str) -> None:
             F.to_date("article_published_at").alias("date"),
             "ticker_sentiment_score", "overall_sentiment_score", "article_published_at",
         ).persist()
+        if articles.isEmpty():
+            articles.unpersist()
+            return
         before = _latest_articles(spark, log_root, articles, before_batch=batch_id)
         new_days = articles.where(F.col("date").isNotNull()).select(*DAY_KEY)
         if before is not None:
@@ -103,7 +110,9 @@ def start_sentiment(stream: DataFrame, out_root: str, checkpoint: str) -> None:
 
 def read_daily_sentiment(spark: SparkSession, out_root: str) -> DataFrame:
     """Current daily sentiment: each day's row from its latest batch, non-empty days."""
-    daily = spark.read.parquet(f"{out_root}/daily")
+    if not exists(spark, f"{out_root}/daily"):  # no article has ever arrived
+        return spark.createDataFrame([], DAILY).drop("batch_id")
+    daily = spark.read.schema(DAILY).parquet(f"{out_root}/daily")
     w = Window.partitionBy(*DAY_KEY).orderBy(F.col("batch_id").desc())
     latest = daily.withColumn("_r", F.row_number().over(w)).where("_r = 1")
     return latest.where(F.col("article_count") > 0).select(

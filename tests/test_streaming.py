@@ -78,3 +78,9 @@ def test_archive_stream_equals_batch_ingest(spark, scale):
     got = spark_rows(read_raw_items(spark, out))
     want = spark_rows(jobs.ingest_batch(spark, root))
     assert not differences(got, want)
+
+
+def test_sentiment_of_no_articles(spark, tmp_path):
+    spark.createDataFrame([], SCHEMAS["news_rows"]).write.parquet(f"{tmp_path}/news_rows.parquet")
+    got = jobs.sentiment_stream_daily(spark, str(tmp_path))
+    assert got.count() == 0 and got.columns == jobs.daily_sentiment(spark, str(tmp_path)).columns
