@@ -26,6 +26,7 @@ from quoteflow.plans.payloads import (
     PRICE_ENDPOINT,
     TECHNICAL_ENDPOINTS,
     Ingested,
+    distinct_documents,
     load_counts,
 )
 from quoteflow.session import exists
@@ -116,9 +117,11 @@ def ingest_selected(spark: SparkSession, landed: DataFrame, requests: DataFrame,
     Only folders that a request brought rows for are read and replaced.
     Rejected documents are added to ``{path}/quarantine``, a folder per run.
     """
-    run, parts = Ingested(landed, requests), ["endpoint", "symbol"]
-    name = uuid.uuid4().hex[:12]
-    raw, staging = f"{path}/raw", f"{path}/staging/{name}"
+    parts, name = ["endpoint", "symbol"], uuid.uuid4().hex[:12]
+    raw, staging = f"{path}/raw", f"{path}/staging/{name}/raw"
+    chosen = distinct_documents(landed).join(requests, parts, "left_semi")
+    chosen.write.parquet(f"{path}/staging/{name}/documents")  # read several times from here on
+    run = Ingested(spark.read.schema(chosen.schema).parquet(f"{path}/staging/{name}/documents"))
     items = run.raw.withColumn("symbol", F.coalesce("symbol", F.lit(NO_SYMBOL)))
     if exists(spark, raw):
         before = spark.read.schema(items.schema).parquet(raw).join(requests, parts, "left_semi")
