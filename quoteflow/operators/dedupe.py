@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep one row per key: the greatest by ``order``, then by the other columns.
 
-    Planned as a hash aggregate of ``max(struct(...))``: the partial aggregate
+    An aggregate of ``max(struct(...))``: its partial step, hashed or sorted,
     collapses repeated deliveries before the shuffle, so a hot key sends at
     most one row per map task, and the result is deterministic (unlike
     ``dropDuplicates``, which keeps an arbitrary row).
