@@ -2,33 +2,40 @@
 
 A line is the set of its five-character shingles.  Lines link when the sets'
 intersection is at least 80 % of their union, and one line of each connected
-component stays.  Candidates come from min-hash bands: with 16 bands of four
+component stays.  Candidates come from min-hash bands: with 12 bands of four
 hashes a link at the threshold is in no bucket with a chance of about 0.2 %.
 
-In a bucket each line is first verified against the smallest one.  Where that
-leaves the bucket in several components, all its lines of different components
-are compared.
-
-All of it is DataFrame functions.  Equal lines are one node of the graph from
-the start, so a line that fills the corpus is counted in each task first.
+A line is first verified against the smallest line that it shares a bucket
+with, then against the smallest ones of its other buckets.  Lines that met the
+same smallest line and are still in different components are compared with one
+another.  Lines are hashed and compared in Arrow batches inside the tasks;
+Spark deals out lines, buckets and pairs.  Equal lines are one node of the graph
+from the start, so a line that fills the corpus is combined in each task first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteflow.llm.components import connected_components
+from quoteflow.llm.words import shingle_hashes
 from quoteflow.session import new_work_dir
 
 SHINGLE = 5
 PERCENT = 80
-HASHES, BAND_HASHES = 32, 4
-#: Each hash is in two bands: one with its neighbours and one with distant hashes.
-BANDS = [range(k, k + BAND_HASHES) for k in range(0, HASHES, BAND_HASHES)] + [range(k, HASHES, HASHES // BAND_HASHES) for k in range(HASHES // BAND_HASHES)]
-#: Lines of a bucket that one task compares with the others.
+BANDS, BAND_HASHES = 12, 4
+#: Odd factors, each of which puts the shingles' hashes in another order.
+ORDERS = np.random.default_rng(7).integers(0, 2**31, BANDS * BAND_HASHES, np.uint32) * np.uint32(2) + np.uint32(1)
+#: Lines at the threshold differ in more of their min-hashes' last bits with a chance of about 1 in 100,000.
+BITS_APART = 15
+#: Lines that one task compares with the others of their group.
 BLOCK = 1_000
-EVERY = rf"(?s)(?=(.{{{SHINGLE}}}))"
+SLICE_CHARS, SLICE_ROWS = 2_000_000, 2**14
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -37,51 +44,138 @@ def _lines(docs: DataFrame) -> DataFrame:
     return split.select("doc_id", "line", F.lower(F.trim("text")).alias("text")).where("text rlike '\\\\S'").withColumn("node", F.xxhash64("text"))
 
 
-def _parts(text: Column) -> Column:
-    """A line's shingles in order; a shorter line is one shingle."""
-    return F.when(F.length(text) < SHINGLE, F.array(text)).otherwise(F.regexp_extract_all(text, F.lit(EVERY), 1))
-
-
-def shingles(text: Column) -> Column:
-    """64-bit hashes of a line's distinct shingles."""
-    return F.array_distinct(F.transform(_parts(text), lambda s: F.xxhash64(s)))
-
+def _slices(batch: pa.RecordBatch, *columns: str) -> Iterator[tuple[int, int]]:
+    """Row ranges of bounded length in characters and rows, or single long rows."""
+    chars = np.cumsum(sum(np.diff(np.frombuffer(_binary(batch, c).buffers()[1], np.int64)[: batch.num_rows + 1]) for c in columns))
+    start = 0
+    while start < batch.num_rows:
+        room = SLICE_CHARS + (chars[start - 1] if start else 0)
+        end = min(max(start + 1, int(np.searchsorted(chars, room))), start + SLICE_ROWS)
+        yield start, end
+        start = end
+
+
+def _binary(batch: pa.RecordBatch, column: str) -> pa.Array:
+    return pa.concat_arrays([batch.column(column).cast(pa.large_binary())])
+
+
+def shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all lines' shingles, line by line, and how many each has; a shorter line is one shingle."""
+    lines = [line.ljust(SHINGLE, "\0") for line in lines]
+    count = np.fromiter(map(len, lines), np.int64, len(lines)) - SHINGLE + 1
+    codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    within = np.ones(len(codes), bool)
+    ends = np.cumsum(count + SHINGLE - 1)
+    for k in range(1, SHINGLE):
+        within[ends - k] = False
+    return shingle_hashes(codes, SHINGLE)[within[: len(codes) - SHINGLE + 1]], count
+
+
+def _min_hashes(lines: list[str]) -> np.ndarray:
+    """The least hash of each line's shingles in every order, one row for each order."""
+    hashes, count = shingles(lines)
+    short = (hashes >> np.uint64(32)).astype(np.uint32)
+    starts = np.cumsum(count) - count
+    return np.stack([np.minimum.reduceat(short * order, starts) for order in ORDERS])
+
+
+def _bucket_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``key`` and ``node`` for every band of each distinct line of a batch."""
+    for batch in batches:
+        first = np.unique(batch.column("node").to_numpy(), return_index=True)[1]
+        batch = batch.take(pa.array(first))
+        for start, end in _slices(batch, "text"):
+            part = batch.slice(start, end - start)
+            least = _min_hashes(part.column("text").to_pylist()).astype(np.uint64)
+            for band in range(BANDS):
+                row = np.stack([np.full(end - start, band + 1, np.uint64), *least[band * BAND_HASHES : (band + 1) * BAND_HASHES]])
+                key = shingle_hashes(row.T.reshape(-1), BAND_HASHES + 1)[:: BAND_HASHES + 1]
+                yield pa.record_batch([pa.array(key.view(np.int64)), part.column("node")], names=["key", "node"])
+
+
+def _last_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``node`` and ``bits``, the last bit of each of its line's min-hashes."""
+    for batch in batches:
+        for start, end in _slices(batch, "text"):
+            part = batch.slice(start, end - start)
+            bits = np.zeros(end - start, np.int64)
+            for k, least in enumerate(_min_hashes(part.column("text").to_pylist())):
+                bits |= ((least >> np.uint32(16)) & np.uint32(1)).astype(np.int64) << k
+            yield pa.record_batch([part.column("node"), pa.array(bits)], names=["node", "bits"])
+
+
+def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs ``a`` and ``b`` whose shingle sets reach the threshold."""
+    for batch in batches:
+        for start, end in _slices(batch, "text_a", "text_b"):
+            part = batch.slice(start, end - start)
+            sets = []
+            for column in ("text_a", "text_b"):
+                hashes, count = shingles(part.column(column).to_pylist())
+                pair = np.repeat(np.arange(end - start, dtype=np.uint64), count)
+                keys = np.sort(pair << np.uint64(50) | hashes >> np.uint64(14))
+                sets.append(keys[np.append(True, keys[1:] != keys[:-1])])
+            both = np.sort(np.concatenate(sets))
+            common = both[1:][both[1:] == both[:-1]]
+            sizes = [np.bincount((keys >> np.uint64(50)).astype(np.int64), minlength=end - start) for keys in (both, common)]
+            yield part.select(["a", "b"]).filter(pa.array(100 * sizes[1] >= PERCENT * (sizes[0] - sizes[1])))
+
+
+def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of the pairs of nodes ``a`` and ``b`` that link."""
+    read = pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
+    return read.select("a", "b", "text_a", "text_b").mapInArrow(_linked, "a long, b long")
+
+
+def _placed(known: DataFrame, rows: DataFrame, node: str, component: str) -> DataFrame:
+    """The rows with the component of a node, which is the node itself if nothing links it."""
+    return rows.join(known.toDF(node, "_found"), node, "left").withColumn(component, F.coalesce("_found", node)).drop("_found")
+
+
+def _pairs_apart(met: DataFrame, known: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs of lines that met the same smallest line, are in different components, and may link.
+
+    A large group is dealt over tasks: each compares a block of its lines with all.
+    """
+    group = Window.partitionBy("hub")
+    members = _placed(known, met.select("hub", "node"), "node", "component")
+    apart = (
+        members.select("*", F.min("component").over(group).alias("low"), F.max("component").over(group).alias("high"), F.count("*").over(group).alias("members"))
+        .where("low != high")
+        .select("hub", "node", "component", F.ceil(F.col("members") / BLOCK).alias("blocks"))
+        .join(texts.mapInArrow(_last_bits, "node long, bits long"), "node")
+    )
+    one = apart.select("hub", F.pmod("node", "blocks").alias("block"), F.col("node").alias("a"), F.col("component").alias("of_a"), F.col("bits").alias("bits_a"))
+    block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")
+    other = apart.select("hub", block, F.col("node").alias("b"), F.col("component").alias("of_b"), F.col("bits").alias("bits_b"))
+    near = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= BITS_APART
+    return one.join(other, ["hub", "block"]).where((F.col("of_a") < F.col("of_b")) & near).select("a", "b").distinct()
 
-def _buckets(lines: DataFrame) -> DataFrame:
-    """Buckets of several nodes: ``key``, ``node`` and ``smallest``, the bucket's smallest node."""
-    hashes = [F.min(F.hash("shingle", F.lit(k))).alias(f"h{k}") for k in range(HASHES)]
-    read = lines.select("node", F.explode(_parts(F.col("text"))).alias("shingle"))
-    sketched = read.select("node", F.xxhash64("shingle").alias("shingle")).groupBy("node").agg(*hashes)
-    keys = [F.xxhash64(F.lit(b), *(f"h{k}" for k in band)) for b, band in enumerate(BANDS)]
-    bucket = Window.partitionBy("key")
-    dealt = sketched.select("node", F.explode(F.array(*keys)).alias("key"))
-    met = dealt.select("key", "node", F.min("node").over(bucket).alias("smallest"), F.max("node").over(bucket).alias("largest"))
-    return met.where("smallest != largest").select("key", "node", "smallest")
 
+def _joined(known: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after more links."""
+    return connected_components(known.toDF("a", "b").union(links))
 
-def _linked(a: str, b: str) -> Column:
-    """Whether two sets reach the threshold; sizes too far apart are told first."""
-    small, large = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
-    common = F.size(F.array_intersect(a, b))
-    return (100 * small >= PERCENT * large) & ((100 + PERCENT) * common >= PERCENT * (small + large))  # common >= PERCENT % of the union
 
+def _components(lines: DataFrame, path: str) -> DataFrame:
+    """``node`` and ``component`` of every line that links with a smaller one."""
+    spark = lines.sparkSession
 
-def _links_across(buckets: DataFrame, known: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between the components that share a bucket, as pairs of components.
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.option("compression", "zstd").parquet(f"{path}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{path}/{name}")
 
-    A large bucket is dealt over tasks: each compares a block of its lines with all.
-    """
-    bucket = Window.partitionBy("key")
-    parted = buckets.select("key", "node").join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    apart = (
-        parted.select("*", F.min("component").over(bucket).alias("low"), F.max("component").over(bucket).alias("high"), F.count("*").over(bucket).alias("members"))
-        .where("low != high and members > 2")  # a pair has been verified already
-        .select("key", "node", "component", F.ceil(F.col("members") / BLOCK).alias("blocks"))
-        .join(sets, "node")
-    )
-    one = apart.select("key", F.pmod("node", "blocks").alias("block"), F.col("component").alias("a"), F.col("set").alias("set_a"))
-    other = apart.select("key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), F.col("component").alias("b"), F.col("set").alias("set_b"))
-    return one.join(other, ["key", "block"]).where((F.col("a") < F.col("b")) & _linked("set_a", "set_b")).select("a", "b").distinct()
+    dealt = lines.select("node", "text").mapInArrow(_bucket_keys, "key long, node long")
+    met = dealt.select("node", F.min("node").over(Window.partitionBy("key")).alias("hub")).where("node != hub")
+    met = stored(met.groupBy("node").agg(F.sort_array(F.collect_set("hub")).alias("hubs")), "met")
+    every = met.select("node", F.explode("hubs").alias("hub"))
+    wanted = met.select("node").union(every.select("hub")).distinct()
+    texts = stored(lines.select("node", "text").join(wanted, "node", "left_semi").distinct(), "texts")
+    first = met.select(F.col("hubs")[0].alias("a"), F.col("node").alias("b"))
+    known = connected_components(_links(first, texts))
+    apart = _placed(known, _placed(known, every, "node", "of_a"), "hub", "of_b").where("of_a != of_b")
+    known = _joined(known, _links(apart.select(F.col("hub").alias("a"), F.col("node").alias("b")), texts))
+    return _joined(known, _links(_pairs_apart(every, known, texts), texts))
 
 
 def find_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -97,15 +191,7 @@ def find_repeated_lines(docs: DataFrame) -> DataFrame:
     path = new_work_dir(spark, "similar-lines")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     lines = _lines(docs)
-    _buckets(lines).write.parquet(f"{path}/buckets")
-    buckets = spark.read.schema("key long, node long, smallest long").parquet(f"{path}/buckets")
-    texts = lines.join(buckets.select("node").distinct(), "node", "left_semi").select("node", "text").distinct()
-    texts.select("node", shingles(F.col("text")).alias("set")).write.parquet(f"{path}/sets")
-    sets = spark.read.schema("node long, set array<long>").parquet(f"{path}/sets")
-    pairs = buckets.where("node != smallest").select(F.col("smallest").alias("a"), F.col("node").alias("b")).distinct()
-    links = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b").where(_linked("set_a", "set_b")).select("a", "b")
-    known = connected_components(links)
-    components = connected_components(known.toDF("a", "b").union(_links_across(buckets, known, sets)))
+    components = _components(lines, path)
     component = F.coalesce("component", "node")
     placed = lines.select("doc_id", "line", "node").join(components, "node", "left").select("doc_id", "line", component.alias("component"))
     placed.write.parquet(f"{path}/lines")

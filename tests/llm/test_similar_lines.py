@@ -58,8 +58,3 @@ def test_odd_rows(documents):
     got = {r.doc_id: tuple(r)[1:] for r in find_repeated_lines(documents(rows)).collect()}
     assert got == {1: (0, 0, []), 2: (0, 0, []), 3: (0, 0, []), 4: (1, 1, [0]), 5: (3, 2, [1, 2]), None: (1, 0, [])}
     assert find_repeated_lines(documents([])).count() == 0
-
-
-def test_only_built_in_functions(documents):
-    plan = find_repeated_lines(documents([(1, "a line")]))._jdf.queryExecution().toString()
-    assert "Python" not in plan and "Arrow" not in plan and "Pandas" not in plan
