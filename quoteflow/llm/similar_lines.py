@@ -2,13 +2,13 @@
 
 A line is the set of its five-character shingles.  Lines link when the sets'
 intersection is at least 80 % of their union, and one line of each connected
-component stays.  Candidates come from min-hash bands: with 12 bands of four
-hashes a link at the threshold is in no bucket with a chance of about 0.2 %.
+component stays.  Candidates come from min-hash bands: with 20 bands of six
+hashes a link at the threshold is in no bucket with a chance of about 0.2 %,
+and unrelated lines, which share common words, seldom meet.
 
 A line is first verified against the smallest line that it shares a bucket
-with, then against the smallest ones of its other buckets.  Lines that met the
-same smallest line and are still in different components are compared with one
-another.  Lines are hashed and compared in Arrow batches inside the tasks;
+with, then against the smallest ones of its other buckets.  Lines of a
+bucket that are still in different components are compared with one another.  Lines are hashed and compared in Arrow batches inside the tasks;
 Spark deals out lines, buckets and pairs.  Equal lines are one node of the graph
 from the start, so a line that fills the corpus is combined in each task first.
 """
@@ -28,14 +28,15 @@ from quoteflow.session import new_work_dir
 
 SHINGLE = 5
 PERCENT = 80
-BANDS, BAND_HASHES = 12, 4
+BANDS, BAND_HASHES = 20, 6
 #: Odd factors, each of which puts the shingles' hashes in another order.
 ORDERS = np.random.default_rng(7).integers(0, 2**31, BANDS * BAND_HASHES, np.uint32) * np.uint32(2) + np.uint32(1)
-#: Lines at the threshold differ in more of their min-hashes' last bits with a chance of about 1 in 100,000.
-BITS_APART = 15
-#: Lines that one task compares with the others of their group.
+#: Lines at the threshold differ in more than ``BITS_APART`` last bits of ``BITS`` min-hashes with a chance of 3 in a million.
+BITS, BITS_APART = 60, 18
+#: Lines that one task compares with the others of their bucket.
 BLOCK = 1_000
-SLICE_CHARS, SLICE_ROWS = 2_000_000, 2**14
+#: Slices of a batch are small enough for a core's cache; a pair's number in its slice takes 14 bits.
+SLICE_CHARS, SLICE_ROWS = 100_000, 2**14
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -71,12 +72,12 @@ def shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return shingle_hashes(codes, SHINGLE)[within[: len(codes) - SHINGLE + 1]], count
 
 
-def _min_hashes(lines: list[str]) -> np.ndarray:
-    """The least hash of each line's shingles in every order, one row for each order."""
+def _min_hashes(lines: list[str], orders: np.ndarray = ORDERS) -> np.ndarray:
+    """The least hash of each line's shingles in each order, one row for each order."""
     hashes, count = shingles(lines)
     short = (hashes >> np.uint64(32)).astype(np.uint32)
     starts = np.cumsum(count) - count
-    return np.stack([np.minimum.reduceat(short * order, starts) for order in ORDERS])
+    return np.stack([np.minimum.reduceat(short * order, starts) for order in orders])
 
 
 def _bucket_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,18 +89,18 @@ def _bucket_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = batch.slice(start, end - start)
             least = _min_hashes(part.column("text").to_pylist()).astype(np.uint64)
             for band in range(BANDS):
-                row = np.stack([np.full(end - start, band + 1, np.uint64), *least[band * BAND_HASHES : (band + 1) * BAND_HASHES]])
+                row = np.stack([np.full(end - start, band, np.uint64), *least[band * BAND_HASHES : (band + 1) * BAND_HASHES]])
                 key = shingle_hashes(row.T.reshape(-1), BAND_HASHES + 1)[:: BAND_HASHES + 1]
                 yield pa.record_batch([pa.array(key.view(np.int64)), part.column("node")], names=["key", "node"])
 
 
 def _last_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``node`` and ``bits``, the last bit of each of its line's min-hashes."""
+    """``node`` and ``bits``, one bit of each of its line's first min-hashes."""
     for batch in batches:
         for start, end in _slices(batch, "text"):
             part = batch.slice(start, end - start)
             bits = np.zeros(end - start, np.int64)
-            for k, least in enumerate(_min_hashes(part.column("text").to_pylist())):
+            for k, least in enumerate(_min_hashes(part.column("text").to_pylist(), ORDERS[:BITS])):
                 bits |= ((least >> np.uint32(16)) & np.uint32(1)).astype(np.int64) << k
             yield pa.record_batch([part.column("node"), pa.array(bits)], names=["node", "bits"])
 
@@ -133,23 +134,23 @@ def _placed(known: DataFrame, rows: DataFrame, node: str, component: str) -> Dat
 
 
 def _pairs_apart(met: DataFrame, known: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs of lines that met the same smallest line, are in different components, and may link.
+    """Pairs of lines that share a bucket, are in different components, and may link.
 
-    A large group is dealt over tasks: each compares a block of its lines with all.
+    A large bucket is dealt over tasks: each compares a block of its lines with all.
     """
-    group = Window.partitionBy("hub")
-    members = _placed(known, met.select("hub", "node"), "node", "component")
+    bucket = Window.partitionBy("key")
+    members = _placed(known, met.select("key", "node"), "node", "component")
     apart = (
-        members.select("*", F.min("component").over(group).alias("low"), F.max("component").over(group).alias("high"), F.count("*").over(group).alias("members"))
+        members.select("*", F.min("component").over(bucket).alias("low"), F.max("component").over(bucket).alias("high"), F.count("*").over(bucket).alias("members"))
         .where("low != high")
-        .select("hub", "node", "component", F.ceil(F.col("members") / BLOCK).alias("blocks"))
+        .select("key", "node", "component", F.ceil(F.col("members") / BLOCK).alias("blocks"))
         .join(texts.mapInArrow(_last_bits, "node long, bits long"), "node")
     )
-    one = apart.select("hub", F.pmod("node", "blocks").alias("block"), F.col("node").alias("a"), F.col("component").alias("of_a"), F.col("bits").alias("bits_a"))
+    one = apart.select("key", F.pmod("node", "blocks").alias("block"), F.col("node").alias("a"), F.col("component").alias("of_a"), F.col("bits").alias("bits_a"))
     block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")
-    other = apart.select("hub", block, F.col("node").alias("b"), F.col("component").alias("of_b"), F.col("bits").alias("bits_b"))
+    other = apart.select("key", block, F.col("node").alias("b"), F.col("component").alias("of_b"), F.col("bits").alias("bits_b"))
     near = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= BITS_APART
-    return one.join(other, ["hub", "block"]).where((F.col("of_a") < F.col("of_b")) & near).select("a", "b").distinct()
+    return one.join(other, ["key", "block"]).where((F.col("of_a") < F.col("of_b")) & near).select("a", "b").distinct()
 
 
 def _joined(known: DataFrame, links: DataFrame) -> DataFrame:
@@ -166,16 +167,15 @@ def _components(lines: DataFrame, path: str) -> DataFrame:
         return spark.read.schema(rows.schema).parquet(f"{path}/{name}")
 
     dealt = lines.select("node", "text").mapInArrow(_bucket_keys, "key long, node long")
-    met = dealt.select("node", F.min("node").over(Window.partitionBy("key")).alias("hub")).where("node != hub")
-    met = stored(met.groupBy("node").agg(F.sort_array(F.collect_set("hub")).alias("hubs")), "met")
-    every = met.select("node", F.explode("hubs").alias("hub"))
-    wanted = met.select("node").union(every.select("hub")).distinct()
+    met = dealt.select("key", "node", F.min("node").over(Window.partitionBy("key")).alias("hub")).where("node != hub")
+    met = stored(met.distinct(), "met")
+    wanted = met.select("node").union(met.select("hub")).distinct()
     texts = stored(lines.select("node", "text").join(wanted, "node", "left_semi").distinct(), "texts")
-    first = met.select(F.col("hubs")[0].alias("a"), F.col("node").alias("b"))
+    first = met.groupBy("node").agg(F.min("hub").alias("a")).select("a", F.col("node").alias("b"))
     known = connected_components(_links(first, texts))
-    apart = _placed(known, _placed(known, every, "node", "of_a"), "hub", "of_b").where("of_a != of_b")
+    apart = _placed(known, _placed(known, met.select("hub", "node").distinct(), "node", "of_a"), "hub", "of_b").where("of_a != of_b")
     known = _joined(known, _links(apart.select(F.col("hub").alias("a"), F.col("node").alias("b")), texts))
-    return _joined(known, _links(_pairs_apart(every, known, texts), texts))
+    return _joined(known, _links(_pairs_apart(met, known, texts), texts))
 
 
 def find_repeated_lines(docs: DataFrame) -> DataFrame:
