@@ -37,12 +37,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats or leaves out documents so that the sources meet their target sizes."""
-    taken = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").cast("int").alias("_copies")).where("_copies > 0")
-    taken = taken.withColumnRenamed("doc_id", "_doc")
+    taken = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies")).where("copies > 0")
     return (
-        docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_doc")))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-        .select(docs.columns)
+        docs.select(F.struct("*").alias("row"))  # so that no column of the documents meets the mix's own
+        .join(taken, F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
+        .select("row", F.explode(F.sequence(F.lit(1), "copies")))
+        .select("row.*")
     )
 
 
