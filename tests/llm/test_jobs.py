@@ -58,3 +58,11 @@ def test_stages_on_odd_tables(spark, documents):
         assert stage(spark, odd.limit(0), root).count() == 0
         clashing = odd.select("*", *[F.lit("?").alias(c) for c in ("component", "size", "copies", "accepted", "_text")])
         assert stage(spark, clashing, root).count() >= 0
+
+
+def test_the_mix_keeps_columns_named_like_its_own(spark, documents):
+    docs = documents([(k, "some words of a text", "en", "s") for k in range(6)])
+    clashing = docs.select("*", *[F.lit("own").alias(c) for c in ("_doc", "_copies", "_copy", "copies", "row", "col")])
+    got = corpus_pipeline.mix(spark, clashing, "")
+    assert got.columns == clashing.columns
+    assert got.count() == got.where("_doc = 'own' and _copies = 'own' and _copy = 'own' and copies = 'own' and row = 'own' and col = 'own'").count() > 0
