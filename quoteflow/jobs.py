@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from quoteflow.catalog import MarketData
 from quoteflow.plans import analytics, history, ingest, monitoring, payloads, prices, quality, reports, staging, studies
+from quoteflow.plans.corrections import correct_fact
 from quoteflow.plans.refresh import refresh
 from quoteflow.plans.contracts import CONTRACTS, DIM_DATE, DIM_SECURITY, conform, contract_differences, require_contract
 from quoteflow.plans.publish import merge_fact, read_fact, write_checked_fact, write_fact
 from quoteflow.plans.warehouse import Warehouse, after_all_deliveries, fact_differences
-from quoteflow.session import new_work_dir
+from quoteflow.session import exists, new_work_dir
 from quoteflow.sources import archive
 from quoteflow.sources.tables import write_table
 from quoteflow.operators.upsert import merge_latest
@@ -202,6 +203,21 @@ def fact_incremental_merge(spark: SparkSession, root: str, cutoff: dt.datetime =
     return read_fact(spark, target)
 
 
+def fact_corrections(spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT_CUTOFF, path: str | None = None) -> DataFrame:
+    """What late deliveries restate in a stored fact, by symbol and month.
+
+    ``path`` is the folder that keeps the fact, a fresh one by default.  Without
+    a fact there, it is first built from the rows loaded before ``cutoff``.
+    """
+    work = path or new_work_dir(spark, "fact_corrections")
+    before, after = MarketData(spark, root, loaded_before=cutoff), _data(spark, root)
+    before.materialize("stage_prices", f"{work}/prices_before", ("symbol", "date"))
+    after.materialize("stage_prices", f"{work}/prices_after", ("symbol", "date"))
+    if not exists(spark, f"{work}/fact"):
+        write_fact(before.daily_fact, f"{work}/fact")
+    return correct_fact(spark, before, after, f"{work}/fact", f"{work}/work")
+
+
 def refresh_parity(spark: SparkSession, root: str, run_times: Sequence[dt.datetime] = SCHEDULED_RUNS) -> DataFrame:
     """Where the fact of a scheduled load departs from a full rebuild.
 

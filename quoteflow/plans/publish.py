@@ -86,3 +86,18 @@ def merge_fact(spark: SparkSession, target_path: str, source_fact: DataFrame, st
     write_table(with_month(touched), staging_path, [MONTH], ["symbol", "date"])
     staged = spark.read.schema(STORED).parquet(staging_path)
     overwrite_partitions(staged, target_path, [MONTH], ["symbol", "date"])
+
+
+def replace_rows(spark: SparkSession, path: str, rows: DataFrame, staging_path: str) -> None:
+    """Add ``rows`` to the stored fact in place of those with the same symbol and date.
+
+    Only the months of these rows are written, after they were staged
+    elsewhere.  The list of months is as short as the calendar.
+    """
+    months = [r[0] for r in with_month(rows).select(MONTH).distinct().collect()]
+    if not months:
+        return
+    stored = spark.read.schema(STORED).parquet(path).where(F.col(MONTH).isin(months))
+    kept = conform(stored.join(rows, ["symbol", "date"], "left_anti"), FACT)
+    write_table(with_month(kept.unionByName(conform(rows, FACT))), staging_path, [MONTH], ["symbol", "date"])
+    overwrite_partitions(spark.read.schema(STORED).parquet(staging_path), path, [MONTH], ["symbol", "date"])
