@@ -11,7 +11,7 @@ passages at once.  An item's frequent terms alone stay below the threshold, so
 a match also needs enough of its rarer ones.
 
 A retrieved item counts as leaked when the passage repeats the wording of both
-its question and its answer.
+its question and its answer.  Short items must be repeated word for word.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,27 +27,41 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quoteflow.llm.words import REMEMBERED, text_slices
+from quoteflow.session import new_work_dir
 
 K1, B = 1.2, 0.75
 BLOCK = 64
 ITEMS_AT_ONCE = 20_000
-MIN_WORDS = 8
+#: Items of fewer terms must be repeated word for word.
+SHORT = 8
+#: A phrase of one or two words says nothing about where it comes from.
+MIN_WORDS = 3
 THRESHOLD = 0.6
 MIN_OVERLAP = 0.5
 NOT_A_WORD = re.compile(r"\W+")
+#: Letters of scripts without spaces between words: Thai, Lao, Burmese, Khmer, kana and Han.
+UNSPACED = "\u0e01-\u0e30\u0e32\u0e33\u0e40-\u0e46\u0e81-\u0eb0\u0eb2\u0eb3\u0ec0-\u0ec6\u1000-\u102a\u1780-\u17b3\u3041-\u3096\u30a1-\u30fa\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+BETWEEN_UNSPACED = re.compile(rf"(?=[{UNSPACED}])|(?<=[{UNSPACED}])(?=\w)")
 FOUND = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 
 
+def split_words(text: bytes) -> list[bytes]:
+    """Words between white space; letters of scripts without spaces are words of their own."""
+    return (text if text.isascii() else BETWEEN_UNSPACED.sub(" ", text.decode()).encode()).split()
+
+
 def terms(text: str) -> list[str]:
     """Lower-case words without punctuation."""
-    return [t for t in (NOT_A_WORD.sub("", word.lower()) for word in text.split()) if t]
+    words = (NOT_A_WORD.sub("", word.decode().lower()) for word in split_words(text.encode()))
+    return [word for word in words if word]
 
 
 def question_and_answer(text: Column) -> tuple[Column, Column]:
     """Splits an item before its answer: what follows the last question mark, or else its last sentence."""
-    parts = r"(?s)^(.*\?|.*[.!:\n](?=\s*\S))(.*)$"
+    parts = r"(?s)^(.*[?？]|.*[.!:\n。！](?=\s*\S))(.*)$"
     split = text.rlike(parts)
     return F.when(split, F.regexp_extract(text, parts, 1)).otherwise(text), F.when(split, F.regexp_extract(text, parts, 2)).otherwise("")
 
@@ -62,19 +76,32 @@ class Postings:
     top: float
 
 
+@dataclass
+class ItemStatistics:
+    """What BM25 weighs terms by: the number of items, their usual length, and how many hold each term."""
+
+    items: int
+    usual: float
+    holders: Mapping[str, int]
+
+
 class ItemIndex:
-    """BM25 index of items given as ``(question terms, answer terms)``."""
+    """BM25 index of items given as ``(question terms, answer terms)``.
 
-    def __init__(self, items: list[tuple[list[str], list[str]]], threshold: float) -> None:
+    ``statistics`` covers all items if these are only some of them.
+    """
+
+    def __init__(self, items: list[tuple[list[str], list[str]]], threshold: float, statistics: ItemStatistics | None = None) -> None:
         self.threshold = threshold
         self.parts = items
         counts = [Counter(question + answer) for question, answer in items]
         holders = Counter(term for count in counts for term in count)
         self.number = {term: k for k, term in enumerate(holders)}
-        rarity = {term: np.log1p((len(items) - n + 0.5) / (n + 0.5)) for term, n in holders.items()}
         sizes = [sum(count.values()) for count in counts]
         self.longest = max(sizes, default=1)
-        usual = max(1.0, sum(sizes) / max(1, len(sizes)))
+        known = statistics or ItemStatistics(len(items), sum(sizes) / max(1, len(sizes)), holders)
+        rarity = {term: np.log1p((known.items - known.holders[term] + 0.5) / (known.holders[term] + 0.5)) for term in holders}
+        usual = max(1.0, known.usual)
         lists: list[list[tuple[int, float]]] = [[] for _ in holders]
         self.needed = np.zeros(len(items))
         rare: list[tuple[int, int, float]] = []
@@ -178,6 +205,14 @@ def overlap(part: list[str], passage: list[str], size: int = 3) -> float:
     return len(wanted & runs(passage)) / len(wanted)
 
 
+def wording(item: tuple[list[str], list[str]], passage: list[str]) -> tuple[float, float]:
+    """How much of an item's question and answer a passage repeats; all or nothing for a short item."""
+    question, answer = item
+    if len(question) + len(answer) < SHORT:
+        return (overlap(question + answer, passage, SHORT),) * 2
+    return overlap(question, passage), overlap(answer, passage)
+
+
 def leaks_in(texts: list[bytes], index: ItemIndex, memo: TermNumbers, min_overlap: float) -> dict[tuple[int, int], tuple[float, float, float]]:
     """Best ``(score, question overlap, answer overlap)`` by text number and item number.
 
@@ -185,7 +220,7 @@ def leaks_in(texts: list[bytes], index: ItemIndex, memo: TermNumbers, min_overla
     item lies whole in one of them.
     """
     step = index.longest
-    words = [text.split() for text in texts]
+    words = [split_words(text) for text in texts]
     sizes = np.fromiter(map(len, words), np.int64, len(words))
     numbers = np.fromiter((memo[w] for text in words for w in text), np.int64, int(sizes.sum()))
     starts = np.cumsum(sizes) - sizes
@@ -202,7 +237,7 @@ def leaks_in(texts: list[bytes], index: ItemIndex, memo: TermNumbers, min_overla
         raw = words[text][begin : begin + 2 * step]
         held = terms(b" ".join(raw).decode())
         for item, score in index.search({memo[w] for w in raw} - {-1}):
-            question, answer = (overlap(part, held) for part in index.parts[item])
+            question, answer = wording(index.parts[item], held)
             if min(question, answer) >= min_overlap:
                 best[text, item] = max(best.get((text, item), (0.0, 0.0, 0.0)), (min(score, 1.0), question, answer))
     return best
@@ -223,20 +258,32 @@ class ItemBlock:
                 yield start + text, self.item_ids[item], *scores
 
 
+@F.arrow_udf(T.ArrayType(T.StringType()))
+def _terms(texts: pa.Array) -> pa.Array:
+    return pa.array([terms(text or "") for text in texts.to_pylist()], pa.list_(pa.string()))
+
+
 def item_blocks(items: DataFrame, threshold: float, min_overlap: float) -> Iterator[Broadcast[ItemBlock]]:
     """The items' indexes, sent to the tasks in blocks of about ``ITEMS_AT_ONCE``.
 
-    Each block is an index of its own, so what is broadcast stays bounded.
+    Each block is an index of its own, so what is broadcast stays bounded.  Terms
+    are weighed by all items, so a score doesn't depend on the block.
     """
-    items = items.select(F.col("item_id").cast("long"), "question", "answer")
-    blocks = -(-items.count() // ITEMS_AT_ONCE)
+    spark, path = items.sparkSession, new_work_dir(items.sparkSession, "benchmark_terms")
+    items.select(F.col("item_id").cast("long"), _terms("question").alias("question"), _terms("answer").alias("answer")).write.parquet(path)
+    both = F.concat("question", "answer")
+    items = spark.read.schema("item_id long, question array<string>, answer array<string>").parquet(path).where(F.size(both) >= MIN_WORDS)
+    number, usual = items.agg(F.count("*"), F.avg(F.size(both))).first()
+    holders = items.select(F.explode(F.array_distinct(both)).alias("term")).groupBy("term").count()
+    blocks = -(-number // ITEMS_AT_ONCE)
     for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(blocks)) == block).collect()
-        parts = [(terms(r.question or ""), terms(r.answer or "")) for r in rows]
-        kept = [k for k, (question, answer) in enumerate(parts) if len(question) + len(answer) >= MIN_WORDS]
-        if kept:
-            index = ItemIndex([parts[k] for k in kept], threshold)
-            yield items.sparkSession.sparkContext.broadcast(ItemBlock(index, [rows[k].item_id for k in kept], min_overlap))
+        some = items.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(blocks)) == block)
+        rows = some.collect()
+        if rows:
+            held = holders.join(some.select(F.explode(both).alias("term")), "term", "left_semi").collect()
+            known = ItemStatistics(number, usual, {r[0]: r[1] for r in held})
+            index = ItemIndex([(r.question, r.answer) for r in rows], threshold, known)
+            yield spark.sparkContext.broadcast(ItemBlock(index, [r.item_id for r in rows], min_overlap))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD, min_overlap: float = MIN_OVERLAP) -> DataFrame:
@@ -245,7 +292,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD,
     ``items`` has ``item_id``, ``question`` and ``answer``.  Returns
     ``doc_id``, ``item_id``, ``score``, ``question_overlap`` and
     ``answer_overlap``; clean documents are absent.  Items of under
-    ``MIN_WORDS`` words can't be told from common phrases and are left out.
+    ``SHORT`` words must be repeated word for word.  Those of one or two words
+    can't be told from common phrases and are left out.
     Null texts hold nothing.  Repeated rows are reported each.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))

@@ -3,7 +3,8 @@ import random
 import numpy as np
 import pytest
 
-from quoteflow.llm.decontaminate import ItemIndex, find_leaks, question_and_answer, without_leaks
+from quoteflow.llm import decontaminate
+from quoteflow.llm.decontaminate import ItemIndex, find_leaks, question_and_answer, terms, without_leaks
 
 rng = random.Random(6)
 
@@ -68,3 +69,27 @@ def test_items_split_before_their_answer(spark):
     table = spark.createDataFrame([(t,) for t in texts], "text string")
     got = [tuple(r) for r in table.select(*question_and_answer(table.text)).collect()]
     assert got == [("A b?", " Yes."), ("A b. C d.", " E f."), ("one line\n", "two"), ("plain words", ""), ("", ""), (None, ""), ("Q? A?", " ")]
+
+
+def test_short_items_and_scripts_without_spaces(spark, documents):
+    items = [(1, "Who painted the blue door", "Ana"), (2, "日本で一番高い山は何ですか？", "富士山です。"), (3, "แม่น้ำที่ยาวที่สุดในโลกคืออะไร", "แม่น้ำไนล์")]
+    table = spark.createDataFrame(items, "item_id long, question string, answer string")
+    docs = [
+        (1, "so, who painted the BLUE door? Ana! and more"),
+        (2, "Ana painted the door. Who, the blue one?"),
+        (3, "昨日のクイズ:日本で一番高い山は何ですか？富士山です。簡単でした。"),
+        (4, "昨日は山に行きました。とても高い所で、何も見えませんでした。"),
+        (5, "ถาม " + items[2][1] + " " + items[2][2] + " ครับ"),
+    ]
+    assert {(r.doc_id, r.item_id) for r in find_leaks(documents(docs), table).collect()} == {(1, 1), (3, 2), (5, 3)}
+    assert terms("GPT4は、新しいmodel!") == ["gpt4", "は", "新", "し", "い", "model"]
+
+
+def test_scores_do_not_depend_on_how_items_are_dealt_into_blocks(spark, documents, items, monkeypatch):
+    rows, table = items
+    table = table.select("item_id", table.text.alias("question")).selectExpr("*", "'' AS answer")
+    docs = documents([(k, " ".join((rows[k][1] + " ").split()[: 20 + k % 7])) for k in range(40)])
+    found = lambda: sorted((r.doc_id, r.item_id, round(r.score, 9)) for r in find_leaks(docs, table).collect())
+    whole = found()
+    monkeypatch.setattr(decontaminate, "ITEMS_AT_ONCE", 25)
+    assert len(whole) >= 40 and found() == whole
