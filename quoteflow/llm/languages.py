@@ -4,8 +4,8 @@ Each language has an interpolated Kneser-Ney model over runs of up to four
 characters.  The probabilities of all languages lie side by side in one array
 per length, ordered by the run's hash, so one binary search scores a character
 under every language.  A text gets the language with the lowest cross-entropy
-per character.  It is rejected when that is nearer to what random letters give
-than to the language's usual value.
+per character.  It is rejected when that is above the language's limit, which
+comes from labelled texts that the models didn't learn from.
 """
 
 from __future__ import annotations
@@ -20,13 +20,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.llm.words import text_slices
+from quoteflow.session import new_work_dir
 
 ORDER = 4
 SPACE = 32
 UNKNOWN = "und"
 LEARNT_DOCS = 1_000
+#: One in so many of those documents sets the limits instead of being learnt from.
+APART = 5
 MOST_EVIDENCE = 40
-NOISE_RUNS = 20_000
+#: Room for chance in nats: a text of ``n`` letters gets this much over the root of ``n``.
+CHANCE = 4.0
+#: A limit lies at least so many nats above the median, however alike the texts that set it are.
+LEAST_ROOM = 0.5
 #: Bijective on 64 bits: runs of four 16-bit characters keep distinct hashes.
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -77,8 +83,7 @@ class LanguageModels:
     languages: list[str]
     runs: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
     contexts: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
-    usual: np.ndarray | None = None
-    noise: np.ndarray | None = None
+    limits: np.ndarray | None = None
 
     @classmethod
     def fit(cls, languages: list[str], language: np.ndarray, runs: np.ndarray, counts: np.ndarray) -> LanguageModels:
@@ -109,11 +114,6 @@ class LanguageModels:
             lower = own + rest[context_of] * shorter
             model.runs.append((keys, np.log(lower).astype(np.float32)))
             model.contexts.append((context_keys, np.log(rest).astype(np.float32)))
-        losses = -model.log_probabilities(runs)[np.arange(len(runs)), language]
-        model.usual = np.bincount(language, losses * counts, n) / np.bincount(language, counts, n)
-        letters = np.random.default_rng(0).choice(np.unique(_last(runs, 1)), (ORDER, NOISE_RUNS))
-        random_runs = sum(letter << np.uint64(16 * k) for k, letter in enumerate(letters))
-        model.noise = -model.log_probabilities(random_runs).mean(axis=0)
         return model
 
     def log_probabilities(self, runs: np.ndarray) -> np.ndarray:
@@ -133,13 +133,8 @@ class LanguageModels:
         out[left] -= np.log(len(self.runs[0][0]) + 1)
         return out
 
-    def plausible(self, size: np.ndarray, best: np.ndarray, entropy: np.ndarray) -> np.ndarray:
-        """Whether texts are nearer to their language than to noise; few letters get more room."""
-        share = (entropy - self.usual[best]) / (self.noise - self.usual)[best]
-        return (size > 0) & (share <= 0.5 + 1 / np.sqrt(np.maximum(size, 1)))
-
-    def judge(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Per text: letters, number of the best language, its cross-entropy, and its share of the belief."""
+    def entropies(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Per text: its letters, and its cross-entropy under each language."""
         text_of, runs = character_runs(texts)
         size = np.bincount(text_of, minlength=len(texts))
         filled = np.flatnonzero(size)
@@ -147,11 +142,20 @@ class LanguageModels:
         if len(filled):
             begins = (np.cumsum(size) - size)[filled]
             sums[filled] = np.add.reduceat(self.log_probabilities(runs), begins, axis=0, dtype=np.float64)
-        entropy = -sums / np.maximum(size, 1)[:, None]
+        return size, -sums / np.maximum(size, 1)[:, None]
+
+    def judge(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Per text: letters, number of the best language, its share of the belief, and whether it is accepted."""
+        size, entropy = self.entropies(texts)
         best = entropy.argmin(axis=1)
         lowest = entropy[np.arange(len(texts)), best]
         belief = 1 / np.exp((lowest[:, None] - entropy) * np.minimum(size, MOST_EVIDENCE)[:, None]).sum(axis=1)
-        return size, best, lowest, belief
+        return size, best, belief, (size > 0) & (beyond_chance(lowest, size) <= self.limits[best])
+
+
+def beyond_chance(entropy: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Cross-entropy less the room that a text of so many letters gets."""
+    return entropy - CHANCE / np.sqrt(np.maximum(size, 1))
 
 
 def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, int, list[str]]]:
@@ -163,17 +167,46 @@ def _as_binary(docs: DataFrame, *others: str | Column) -> DataFrame:
     return docs.select(*others, F.col("text").cast("binary").alias("text"))
 
 
+def _limits(apart: DataFrame, model: LanguageModels) -> np.ndarray:
+    """The cross-entropy up to which each language accepts a text.
+
+    It lies twice as far above the median of the language's own texts as 99 % of
+    them do.  Languages without such texts take the highest limit of the others.
+    """
+    shared = apart.sparkSession.sparkContext.broadcast(model)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = {lang: k for k, lang in enumerate(shared.value.languages)}
+        for batch in batches:
+            for start, end, texts in _texts(batch):
+                langs = batch.column("lang").slice(start, end - start).to_pylist()
+                size, entropy = shared.value.entropies(texts)
+                kept = [k for k, lang in enumerate(langs) if size[k] and lang in number]
+                own = entropy[kept, [number[langs[k]] for k in kept]]
+                yield pa.RecordBatch.from_arrays([pa.array([langs[k] for k in kept], pa.string()), pa.array(beyond_chance(own, size[kept]))], names=["lang", "entropy"])
+
+    spread = _as_binary(apart, "lang").mapInArrow(measure, "lang string, entropy double").groupBy("lang").agg(F.percentile("entropy", F.array(F.lit(0.5), F.lit(0.99))).alias("at"))
+    found = {r.lang: r.at[0] + max(LEAST_ROOM, 2 * (r.at[1] - r.at[0])) for r in spread.collect()}
+    return np.array([found.get(lang, max(found.values(), default=np.inf)) for lang in model.languages])
+
+
 def learn_languages(labelled: DataFrame, max_docs: int = LEARNT_DOCS) -> LanguageModels:
     """Fit the models to about ``max_docs`` documents of each language.
 
     ``labelled`` has ``doc_id``, ``text`` and ``lang``; rows with a null text
     or language teach nothing.  The sample is drawn by a hash of ``doc_id`` and
-    counted by Spark; only the counts of distinct runs reach the driver.
+    counted by Spark; only the counts of distinct runs reach the driver.  One in
+    ``APART`` of its documents sets the limits of rejection instead.
     """
+    spark, path = labelled.sparkSession, new_work_dir(labelled.sparkSession, "labelled_texts")
     labelled = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("docs"))
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("docs"))  # a row per language, as the models have a column
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("languages")), 11) / F.lit(float(2**53))
-    sample = labelled.join(sizes, "lang").where(draw * F.col("docs") < max_docs)
+    apart = F.pmod(F.xxhash64("doc_id", F.lit("apart")), F.lit(APART)) == 0
+    drawn = labelled.join(F.broadcast(sizes), "lang").where(draw * F.col("docs") < max_docs)
+    drawn.select("lang", "text", apart.alias("apart")).write.parquet(path)
+    drawn = spark.read.schema("lang string, text string, apart boolean").parquet(path)
+    sample = drawn.where("not apart")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -190,7 +223,9 @@ def learn_languages(labelled: DataFrame, max_docs: int = LEARNT_DOCS) -> Languag
     names = counted.column("lang").to_numpy()
     languages = sorted(set(names))
     number = np.searchsorted(np.array(languages, object), names)
-    return LanguageModels.fit(languages, number, counted.column("run").to_numpy().view(np.uint64), counted.column("n").to_numpy())
+    model = LanguageModels.fit(languages, number, counted.column("run").to_numpy().view(np.uint64), counted.column("n").to_numpy())
+    model.limits = _limits(drawn.where("apart"), model)
+    return model
 
 
 def language_of(text: Column, model: LanguageModels) -> Column:
@@ -205,8 +240,8 @@ def language_of(text: Column, model: LanguageModels) -> Column:
         for _, _, texts in _texts(pa.record_batch([column], names=["text"])):
             best, belief, known, accepted = (np.zeros(len(texts), kind) for kind in (int, float, bool, bool))
             if model.languages:
-                size, best, entropy, belief = model.judge(texts)
-                known, accepted = size > 0, model.plausible(size, best, entropy)
+                size, best, belief, accepted = model.judge(texts)
+                known = size > 0
             parts.append([names[np.where(known, best, len(names) - 1)], np.where(known, belief, 0.0), accepted])
         lang, score, accepted = map(np.concatenate, zip(*parts, strict=True))
         return pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score), pa.array(accepted)], names=["lang_pred", "score", "accepted"])

@@ -1,5 +1,7 @@
+import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -65,3 +67,47 @@ def test_held_out_accuracy(spark):
     assert len(rows) > 100
     assert sum(r.lang == r.lang_pred for r in rows) >= 0.98 * len(rows)
     assert sum(r.accepted for r in rows) >= 0.99 * len(rows)
+
+
+def test_texts_of_a_language_not_learnt_are_rejected(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")).where("lang is not null")
+    apart = held_out(F.col("doc_id"))
+    for lang in ("fr", "en"):
+        model = learn_languages(docs.where(~apart & (F.col("lang") != lang)))
+        assert lang not in model.languages
+        rows = identify_languages(docs.where(apart), model).join(docs, "doc_id").select("lang", "accepted").collect()
+        strange = [r.accepted for r in rows if r.lang == lang]
+        known = [r.accepted for r in rows if r.lang != lang]
+        assert sum(strange) <= 0.2 * len(strange) and sum(known) >= 0.97 * len(known)
+
+
+def test_probabilities_equal_plain_kneser_ney():
+    rng = random.Random(4)
+    texts = {lang: [prose(lang, 30, rng) for _ in range(5)] for lang in SYLLABLES}
+    counts = {lang: Counter() for lang in texts}
+    for lang, some in texts.items():
+        for text in some:
+            padded = "   " + text
+            counts[lang].update(padded[k : k + 4] for k in range(len(text)))
+    number = lambda run: sum(ord(c) << 16 * k for k, c in enumerate(reversed(run)))
+    rows = [(k, number(run), n) for k, lang in enumerate(texts) for run, n in counts[lang].items()]
+    lang, runs, n = (np.array(c) for c in zip(*rows, strict=True))
+    model = LanguageModels.fit(list(texts), lang, runs.astype(np.uint64), n)
+    alphabet = {run[-1] for table in counts.values() for run in table}
+
+    def probability(table, run):
+        if not run:
+            return 1 / (len(alphabet) + 1)
+        lower = Counter(r[1:] for r in table)
+        once, twice = (sum(c == k for c in table.values()) for k in (1, 2))
+        discount = min(0.9, max(0.1, once / max(1, once + 2 * twice)))
+        after = [c for r, c in table.items() if r[:-1] == run[:-1]]
+        shorter = probability(lower, run[1:])
+        if not after:
+            return shorter
+        return (max(table[run] - discount, 0) + discount * len(after) * shorter) / sum(after)
+
+    asked = ["   k", "kalo", "ein ", "sche", "ungq", "zzzz", "ción", " de ", "lolo", "a ei"]
+    got = model.log_probabilities(np.array([number(run) for run in asked], np.uint64))
+    want = [[math.log(probability(counts[lang], run)) for lang in texts] for run in asked]
+    assert got == pytest.approx(np.array(want), abs=1e-4)
