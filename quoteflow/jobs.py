@@ -218,6 +218,30 @@ def fact_corrections(spark: SparkSession, root: str, cutoff: dt.datetime = DEFAU
     return correct_fact(spark, before, after, f"{work}/fact", f"{work}/work")
 
 
+def fact_quarantine(spark: SparkSession, root: str, as_of: dt.date = quality.DEFAULT_AS_OF, path: str | None = None) -> DataFrame:
+    """Publish the fact without faulty bars; returns those, with the reasons.
+
+    Returns, ranges and volatility pass over the bars set aside, and an RSI
+    outside 0 to 100 becomes null.  ``path`` is the folder to write to, a fresh
+    one by default; it gets ``fact``, ``fact_checks`` and ``set_aside``.
+    """
+    work = path or new_work_dir(spark, "fact_quarantine")
+    md = _with_staged_prices(spark, root, work)
+    faults, rsi_fits = quality.bar_faults(as_of), F.col("rsi").between(0, 100)
+    bars = md.stage_prices.select("symbol", "date", F.explode(faults).alias("reason"))
+    values = md.pivot_technicals.where(~rsi_fits).select("symbol", "date", F.lit("rsi").alias("reason"))
+    write_table(bars.unionByName(values), f"{work}/set_aside")
+
+    sound = _data(spark, root)
+    sound.__dict__["stage_prices"] = md.stage_prices.where(F.size(faults) == 0)
+    sound.__dict__["pivot_technicals"] = md.pivot_technicals.withColumn("rsi", F.when(rsi_fits, F.col("rsi")))
+    write_checked_fact(spark, sound.daily_fact, f"{work}/fact", quality.fact_rules(as_of))
+    failed = [r.check_name for r in spark.read.parquet(f"{work}/fact_checks").where("failures > 0").collect()]
+    if failed:
+        raise quality.QualityGateError(f"the fact without faulty bars still fails {', '.join(failed)}")
+    return spark.read.schema("symbol string, date date, reason string").parquet(f"{work}/set_aside")
+
+
 def refresh_parity(spark: SparkSession, root: str, run_times: Sequence[dt.datetime] = SCHEDULED_RUNS) -> DataFrame:
     """Where the fact of a scheduled load departs from a full rebuild.
 
@@ -672,3 +696,9 @@ def return_correlations(spark: SparkSession, root: str) -> DataFrame:
     """Correlation of daily returns between every two active securities."""
     md = _data(spark, root)
     return studies.return_correlations(md.price_metrics, md.watchlist)
+
+
+def drawdown_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Every fall of an active security from a peak."""
+    md = _data(spark, root)
+    return studies.drawdown_episodes(md.stage_prices, md.watchlist)

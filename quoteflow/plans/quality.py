@@ -115,8 +115,8 @@ def check_range(fact: DataFrame, staged_overview: DataFrame) -> DataFrame:
     )
 
 
-def check_ohlc(staged_prices: DataFrame) -> DataFrame:
-    """Bars whose high and low contradict open, close or each other.
+def ohlc_contradicts() -> Column:
+    """Whether a bar's high and low contradict its open, its close or each other.
 
     Five separate comparisons, so a NULL in one field does not hide another
     field's violation (``greatest``/``least`` would skip NULLs differently).
@@ -126,7 +126,24 @@ def check_ohlc(staged_prices: DataFrame) -> DataFrame:
     bad = F.lit(False)
     for t in tests:
         bad = bad | F.coalesce(t, F.lit(False))
-    return staged_prices.where(bad).select("symbol", "date", "open", "high", "low", "close")
+    return bad
+
+
+def check_ohlc(staged_prices: DataFrame) -> DataFrame:
+    """Bars that :func:`ohlc_contradicts` finds."""
+    return staged_prices.where(ohlc_contradicts()).select("symbol", "date", "open", "high", "low", "close")
+
+
+def bar_faults(as_of: dt.date = DEFAULT_AS_OF) -> Column:
+    """All reasons for which a bar can't be published, as an array."""
+    close = F.col("close")
+    reasons = {
+        "no close": close.isNull(),
+        "close not positive": close <= 0,
+        "ohlc": ohlc_contradicts(),
+        "future": F.col("date") > F.lit(as_of),
+    }
+    return F.array_compact(F.array(*[F.when(bad, F.lit(reason)) for reason, bad in reasons.items()]))
 
 
 def check_volume(staged_prices: DataFrame) -> DataFrame:

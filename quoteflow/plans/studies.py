@@ -134,3 +134,33 @@ def return_correlations(price_metrics: DataFrame, watchlist: DataFrame) -> DataF
     spread = F.stddev_pop("a") * F.stddev_pop("b")
     pairs = a.join(b, "date").where("symbol_a < symbol_b").groupBy("symbol_a", "symbol_b")
     return pairs.agg(F.count("*").alias("days"), F.try_divide(F.covar_pop("a", "b"), spread).alias("correlation")).where("days >= 2")
+
+
+def drawdown_episodes(staged_prices: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Every fall of an active security from a peak: depth, length and recovery.
+
+    Rows at the highest close so far start a stretch, and the rows below it
+    follow; the next such row is the recovery.  All steps share one exchange on
+    the symbol.  Rows without a positive close are passed over.
+    """
+    bars = _active(staged_prices, watchlist).where("close > 0").select("symbol", "date", "close")
+    running = by_symbol().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = bars.withColumn("below", F.col("close") < F.max("close").over(running))
+    placed = placed.withColumn("stretch", F.count_if(~F.col("below")).over(running))
+    low = F.min(F.when(F.col("below"), F.struct("close", "date")))
+    stretches = placed.groupBy("symbol", "stretch").agg(
+        F.min("date").alias("peak_date"),
+        F.max("close").alias("peak_close"),
+        low.alias("low"),
+        F.count_if("below").alias("days"),
+    )
+    found = stretches.withColumn("recovery_date", F.lead("peak_date").over(by_symbol(time="stretch"))).where("days > 0")
+    return found.select(
+        "symbol",
+        "peak_date",
+        "peak_close",
+        F.col("low.date").alias("trough_date"),
+        relative_change("low.close", "peak_close").alias("depth"),
+        "days",
+        "recovery_date",
+    )

@@ -51,3 +51,28 @@ def test_only_changed_months_are_written(spark, tmp_path):
     assert untouched.items() <= files(f"{store}/fact").items()
     reached = spark.read.parquet(f"{store}/work/reached")
     assert 0 < reached.count() == reached.distinct().count() <= read_fact(spark, f"{store}/fact").count()
+
+
+def test_faulty_bars_are_set_aside_and_the_fact_passes_over_them(spark, tmp_path):
+    root, as_of = data_dir("sf0.001"), dt.date(2025, 12, 10)
+    data = MarketData(spark, root)
+    want, sound = set(), {}
+    for r in data.stage_prices.collect():
+        less = lambda a, b: a is not None and b is not None and a < b
+        faults = {
+            "no close": r.close is None,
+            "close not positive": r.close is not None and r.close <= 0,
+            "ohlc": any(less(r.high, x) for x in (r.low, r.open, r.close)) or any(less(x, r.low) for x in (r.open, r.close)),
+            "future": r.date > as_of,
+        }
+        want |= {(r.symbol, r.date, reason) for reason, bad in faults.items() if bad}
+        if not any(faults.values()):
+            sound.setdefault(r.symbol, []).append((r.date, r.close))
+    want |= {(r.symbol, r.date, "rsi") for r in data.pivot_technicals.collect() if r.rsi is not None and not 0 <= r.rsi <= 100}
+    got = [tuple(r) for r in jobs.fact_quarantine(spark, root, as_of, str(tmp_path)).collect()]
+    assert set(got) == want and len(got) == len(want) > 5
+    previous = {(s, day): before for s, days in sound.items() for (day, _), before in zip(sorted(days), [None, *(c for _, c in sorted(days))])}
+    fact = read_fact(spark, f"{tmp_path}/fact").collect()
+    active = {r.symbol for r in data.watchlist.where("is_active").collect()}
+    assert {(r.symbol, r.date): r.prev_close for r in fact} == {key: value for key, value in previous.items() if key[0] in active}
+    assert all(r.rsi is None or 0 <= r.rsi <= 100 for r in fact)

@@ -228,3 +228,24 @@ def test_snapshots_applied_to_a_stored_history(spark, tmp_path):
     history.apply_snapshot(spark, f"{path}-all", "2", every_load.where(day > F.lit(days[4])))
     stored = history.stored_versions(spark, f"{path}-all").select(*history.HISTORY_COLUMNS)
     assert rows(stored) == rows(history.fundamentals_snapshot(table))
+
+
+def test_drawdown_episodes(spark, bars):
+    made, table = bars
+    watchlist = spark.createDataFrame([(s, s != "E") for s in "ABCDEF"], "symbol string, is_active boolean")
+    want = []
+    for s in "ABCD":
+        peak, run = None, []
+        for _, day, close in sorted(r for r in made if r[0] == s and r[2]):
+            if peak and close < peak[1]:
+                run.append((close, day))
+                continue
+            if run:
+                want.append((s, *peak, min(run)[1], min(run)[0] / peak[1] - 1, len(run), day))
+            peak, run = (day, close), []
+        if run:
+            want.append((s, *peak, min(run)[1], min(run)[0] / peak[1] - 1, len(run), None))
+    got = sorted(tuple(r) for r in studies.drawdown_episodes(table, watchlist).collect())
+    assert len(got) == len(want) > 10
+    for a, b in zip(got, sorted(want), strict=True):
+        assert (*a[:4], *a[5:]) == (*b[:4], *b[5:]) and a[4] == pytest.approx(b[4]) and a[4] < 0
