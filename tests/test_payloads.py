@@ -6,9 +6,12 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from quoteflow import jobs
 from quoteflow.catalog import MarketData
+from quoteflow.plans import payloads
+from quoteflow.session import ensure_utc
 from tests.compare import data_dir, differences, normalised, spark_rows
 
 SCALES = ["sf0.01", "odd"]
@@ -160,3 +163,13 @@ def test_ingest_summary_counts(spark, scale):
         assert summary["hard_failures"] >= rejected.count("hard")
         # Every raw row that the batch ingest keeps came from a document of its run date.
         assert summary["rows_loaded"] >= won.get(day, 0)
+
+
+def test_long_strings_are_valid_and_loose_json_is_not(spark):
+    ensure_utc(spark)
+    overview = '{"Symbol": "AAAAA", "MarketCapitalization": "1", "Description": "%s"}'
+    texts = {"long": overview % ("x" * 21 * 2**20), "quotes": overview.replace('"', "'") % "x", "number": '{"Symbol": "A", "MarketCapitalization": "1", "Beta": NaN}'}
+    table = spark.createDataFrame([(k, "OVERVIEW", "AAAAA", "2025-12-01", text) for k, text in texts.items()], "source_key string, endpoint string, symbol string, dt string, payload string")
+    table = table.withColumn("endpoint", F.lit(payloads.OVERVIEW_ENDPOINT)).withColumn("dt", F.to_date("dt"))
+    got = {r.source_key: r.reason for r in payloads.payload_validation(table).select("source_key", "reason").collect()}
+    assert got == {"long": None, "quotes": "malformed", "number": "malformed"}
