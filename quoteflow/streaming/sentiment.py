@@ -1,111 +1,75 @@
 """Daily news sentiment maintained continuously as articles arrive.
 
-Stage one is a streaming aggregation keeping the latest delivery per
-(symbol, url) in the state store, so a re-delivery replaces the earlier one.
-Each micro-batch then appends the changed articles to an article log
-partitioned by publication date, and recomputes only the (symbol, date) days
-the batch touched: the new days of changed articles and the days they left.
-Those days are re-aggregated from the latest version of every article with a
-logged version on them, and written as the batch's daily rows; a day that lost all its articles is
-written with count 0 and dropped by readers.
+Each micro-batch adds the articles it brought to a log, one folder per batch,
+and computes anew only the (symbol, date) days that they reach: those that any
+version of one of these articles was published on.  The latest delivery of an
+article counts, so a re-delivery replaces the earlier one and takes it off a
+day it has left.  The days are written as the batch's daily rows; a day that
+lost all its articles is written with count 0 and dropped by readers.
+
+The log is all that is kept between batches, so no article stays in memory.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quoteflow.plans.staging import DELIVERY_ORDER, daily_sentiment, stage_news
+from quoteflow.functions import utc_date
+from quoteflow.operators import latest_per_key
+from quoteflow.plans.staging import DELIVERY_ORDER, daily_sentiment, latest_delivery, typed_news
 from quoteflow.session import exists
 from quoteflow.streaming.sources import batch_folder, run_available
 
 ARTICLE_KEY = ["symbol", "url"]
 DAY_KEY = ["symbol", "date"]
+#: Columns of the article log.
+ARTICLES = (
+    "symbol string, url string, date date, article_published_at timestamp, ticker_sentiment_score double, "
+    "overall_sentiment_score double, loaded_at timestamp, source_s3_key string, record string, batch_id long"
+)
+#: Columns of the written days.
+DAILY = "symbol string, date date, avg_ticker_sentiment double, avg_overall_sentiment double, article_count long, batch_id long"
 
 
-def _latest_articles(
-    spark: SparkSession, log_root: str, keys: DataFrame, before_batch: int | None = None
-) -> DataFrame | None:
-    """The newest logged version of each article in ``keys`` (symbol, url).
-
-    Only the versions of those articles are shuffled for the ranking, so a
-    micro-batch costs a scan of the log's key columns plus the articles it
-    touches, not a shuffle of the whole log.
-    """
-    if not exists(spark, log_root):
-        return None
-    log = spark.read.parquet(log_root)
-    if before_batch is not None:
-        log = log.where(F.col("batch_id") < before_batch)
-    versions = log.join(keys.select(*ARTICLE_KEY).distinct(), ARTICLE_KEY, "left_semi")
-    w = Window.partitionBy(*ARTICLE_KEY).orderBy(F.col("batch_id").desc())
-    return versions.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
-
-
-def _articles_in_days(spark: SparkSession, log_root: str, days: DataFrame) -> DataFrame:
-    """Articles with any logged version on one of ``days`` (symbol, date).
-
-    The log is partitioned by date, so the semi join on the touched dates
-    reads only those date folders.
-    """
-    log = spark.read.parquet(log_root).select(*ARTICLE_KEY, "date")
-    dated = log.join(days.select("date").distinct(), "date", "left_semi")
-    return dated.join(days, DAY_KEY, "left_semi").select(*ARTICLE_KEY)
+def _among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys are in ``wanted``; a null key equals a null."""
+    found = wanted.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
+    return rows.join(found, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left_semi")
 
 
-#: Columns of the written days.
-DAILY = "symbol string, date date, avg_ticker_sentiment double, avg_overall_sentiment double, article_count long, batch_id long"
+def _reached_days(log: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Daily sentiment of every day that an earlier or present version of an arrived article is on."""
+    touched = _among(log.select(*ARTICLE_KEY, "date"), arrived, ARTICLE_KEY).where("date is not null").select(*DAY_KEY).distinct()
+    on_them = _among(log.select(*ARTICLE_KEY, "date"), touched, DAY_KEY)
+    current = latest_per_key(_among(log, on_them, ARTICLE_KEY), ARTICLE_KEY, DELIVERY_ORDER)
+    days = daily_sentiment(_among(current, touched, DAY_KEY))
+    return touched.join(days, DAY_KEY, "left").fillna(0, "article_count")
 
 
 def start_sentiment(stream: DataFrame, out_root: str, checkpoint: str) -> None:
     """Run over everything available; restartable from ``checkpoint``."""
     spark = stream.sparkSession
-    latest = stream.groupBy(*ARTICLE_KEY).agg(F.max(F.struct(*DELIVERY_ORDER)).alias("_w"))
     log_root = f"{out_root}/articles"
-    daily_root = f"{out_root}/daily"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        raw = batch.select(*ARTICLE_KEY, "_w.*")
-        articles = stage_news(raw).select(
-            "symbol", "url",
-            F.to_date("article_published_at").alias("date"),
-            "ticker_sentiment_score", "overall_sentiment_score", "article_published_at",
-        ).persist()
-        if articles.isEmpty():
-            articles.unpersist()
+        if batch.isEmpty():
             return
-        before = _latest_articles(spark, log_root, articles, before_batch=batch_id)
-        new_days = articles.where(F.col("date").isNotNull()).select(*DAY_KEY)
-        if before is not None:
-            left_days = before.join(articles.select(*ARTICLE_KEY), ARTICLE_KEY, "left_semi").where(
-                F.col("date").isNotNull()
-            ).select(*DAY_KEY)
-            touched = new_days.unionByName(left_days).distinct()
-        else:
-            touched = new_days.distinct()
-        (
-            articles.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id", "date")
-            .parquet(log_root)
+        articles = typed_news(latest_delivery(batch, ARTICLE_KEY), ["record"]).select(
+            *ARTICLE_KEY,
+            utc_date("article_published_at").alias("date"),
+            "article_published_at", "ticker_sentiment_score", "overall_sentiment_score", *DELIVERY_ORDER,
         )
-        touched = touched.persist()
-        current = _latest_articles(spark, log_root, _articles_in_days(spark, log_root, touched))
-        in_days = current.join(touched, DAY_KEY, "left_semi")
-        days = daily_sentiment(in_days)
-        out = touched.join(days, DAY_KEY, "left").select(
-            *DAY_KEY,
-            "avg_ticker_sentiment",
-            "avg_overall_sentiment",
-            F.coalesce("article_count", F.lit(0)).cast("bigint").alias("article_count"),
-        )
-        out.write.mode("overwrite").parquet(batch_folder(daily_root, batch_id))
-        touched.unpersist()
-        articles.unpersist()
-
-    writer = latest.writeStream.outputMode("update").foreachBatch(write_batch)
-    run_available(writer, checkpoint)
+        articles.write.mode("overwrite").parquet(batch_folder(log_root, batch_id))
+        log = spark.read.schema(ARTICLES).parquet(log_root)
+        arrived = log.where(F.col("batch_id") == batch_id)
+        first = log.where(F.col("batch_id") < batch_id).isEmpty()
+        days = daily_sentiment(arrived) if first else _reached_days(log, arrived)
+        days.write.mode("overwrite").parquet(batch_folder(f"{out_root}/daily", batch_id))
+
+    run_available(stream.writeStream.foreachBatch(write_batch), checkpoint)
 
 
 def read_daily_sentiment(spark: SparkSession, out_root: str) -> DataFrame:

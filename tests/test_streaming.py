@@ -9,7 +9,10 @@ compares the result with the batch job over the whole table.
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
@@ -84,3 +87,29 @@ def test_sentiment_of_no_articles(spark, tmp_path):
     spark.createDataFrame([], SCHEMAS["news_rows"]).write.parquet(f"{tmp_path}/news_rows.parquet")
     got = jobs.sentiment_stream_daily(spark, str(tmp_path))
     assert got.count() == 0 and got.columns == jobs.daily_sentiment(spark, str(tmp_path)).columns
+
+
+def _articles(spark, articles):
+    """Rows of made-up articles, each given as url, day of 2024 and number of its delivery."""
+    rows = []
+    for url, day, delivery in articles:
+        published = dt.datetime(2024, 1, 1) + dt.timedelta(days=day)
+        record = {"time_published": f"{published:%Y%m%dT%H%M%S}", "overall_sentiment_score": f"0.{delivery}", "ticker_sentiment": []}
+        rows.append(("ABCDE", url, json.dumps(record), f"dt={delivery}", dt.datetime(2025, 1, delivery)))
+    return spark.createDataFrame(rows, SCHEMAS["news_rows"])
+
+
+def test_sentiment_of_many_days_needs_few_files(spark, tmp_path):
+    _articles(spark, [(f"u{k}", k, 1) for k in range(300)]).coalesce(1).write.parquet(f"{tmp_path}/landing")
+    start_sentiment(file_stream(spark, f"{tmp_path}/landing", SCHEMAS["news_rows"]), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    assert read_daily_sentiment(spark, f"{tmp_path}/out").count() == 300
+    assert len(list(Path(f"{tmp_path}/out").rglob("*.parquet"))) < 50
+
+
+def test_sentiment_of_articles_that_change_their_day(spark, tmp_path):
+    landing, out = f"{tmp_path}/landing", f"{tmp_path}/out"
+    for part in ([("a", 1, 2), ("b", 1, 2), ("c", 3, 2)], [("a", 2, 3), ("c", 4, 3)], [("a", 5, 1), ("d", 2, 1)]):
+        _articles(spark, part).coalesce(1).write.mode("append").parquet(landing)
+        start_sentiment(file_stream(spark, landing, SCHEMAS["news_rows"]), out, f"{tmp_path}/checkpoint")
+    got = {r.date.day: (r.article_count, round(r.avg_overall_sentiment, 9)) for r in read_daily_sentiment(spark, out).collect()}
+    assert got == {2: (1, 0.2), 3: (2, 0.2), 5: (1, 0.3)}
