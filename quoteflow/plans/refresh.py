@@ -64,6 +64,7 @@ def refresh(spark: SparkSession, root: str, path: str, run_ts: dt.datetime, gate
     steps.append(("snapshot", "done", store.history().count(), f"{path}/history"))
 
     # 4. Incremental load of the month-partitioned fact.
+    store.update_articles(run_ts)
     data = store.data(base)
     store.update_fact(data, run_ts)
     data.__dict__["daily_fact"] = store.fact()

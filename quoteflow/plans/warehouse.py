@@ -5,6 +5,8 @@ log of the runs.  A run takes in only what was delivered since the one before:
 
 - raw tables are logs with one folder per run; readers keep the latest delivery
   of each key, so taking in a delivery never rewrites older ones;
+- new articles are also kept typed and without their text, so that a run moves
+  the text of new deliveries alone;
 - the history gets the versions that new overview loads open or close;
 - the fact is recomputed from its greatest date on, and only those months are
   written.
@@ -21,18 +23,31 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quoteflow.catalog import MarketData
 from quoteflow.operators import latest_per_key
 from quoteflow.plans.contracts import FACT
 from quoteflow.plans.history import HISTORY_COLUMNS, apply_snapshot, snapshot_runs, stored_versions
 from quoteflow.plans.publish import merge_fact, read_fact
-from quoteflow.plans.staging import DELIVERY_ORDER, stage_overview
+from quoteflow.plans.staging import DELIVERY_ORDER, daily_sentiment, stage_news, stage_overview
 from quoteflow.session import exists
 from quoteflow.sources.raw import RAW_KEYS, SCHEMAS
 
 #: Run folders are named after the run's time, so that names sort by time.
 RUN_NAME = "%Y%m%dT%H%M%S%f"
+#: Columns of the typed articles; ``run`` is the folder of the run that wrote a row.
+ARTICLES = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("url", T.StringType()),
+        T.StructField("loaded_at", T.TimestampType()),
+        T.StructField("article_published_at", T.TimestampType()),
+        T.StructField("ticker_sentiment_score", T.DoubleType()),
+        T.StructField("overall_sentiment_score", T.DoubleType()),
+        T.StructField("run", T.StringType()),
+    ]
+)
 #: Numbers of two facts are equal up to this share of the larger one, or this much below 1.
 TOLERANCE = 1e-9
 
@@ -79,6 +94,19 @@ class Warehouse:
         loads = self.spark.read.schema(SCHEMAS["overview_loads"]).parquet(f"{self.path}/raw/overview_loads/run={run}")
         apply_snapshot(self.spark, f"{self.path}/history", run, snapshot_runs(stage_overview(loads)))
 
+    def update_articles(self, run_time: dt.datetime) -> None:
+        """Keep the articles that this run took in, typed, each in its latest delivery; the first time, all articles."""
+        run, path = run_time.strftime(RUN_NAME), f"{self.path}/articles"
+        new = self.deliveries("news_rows")
+        if exists(self.spark, path) and not self.spark.read.schema(ARTICLES).parquet(path).where(F.col("run") < run).isEmpty():
+            new = self.spark.read.schema(SCHEMAS["news_rows"]).parquet(f"{self.path}/raw/news_rows/run={run}")
+        stage_news(new).select(*ARTICLES.fieldNames()[:-1]).write.mode("overwrite").parquet(f"{path}/run={run}")
+
+    def articles(self) -> DataFrame:
+        """The latest delivery of every article; no two runs took in deliveries of the same time."""
+        kept = self.spark.read.schema(ARTICLES).parquet(f"{self.path}/articles").drop("run")
+        return latest_per_key(kept, RAW_KEYS["news_rows"], ["loaded_at"])
+
     def history(self) -> DataFrame:
         """The fundamentals history."""
         return stored_versions(self.spark, f"{self.path}/history").select(*HISTORY_COLUMNS)
@@ -88,6 +116,7 @@ class Warehouse:
         tables = {name: self.deliveries(name) for name in RAW_KEYS}  # staging keeps the latest of each key
         found = MarketData(self.spark, lists.root, tables=tables | {name: lists.table(name) for name in ("watchlist", "sector_etfs")})
         found.__dict__["fundamentals_snapshot"] = self.history()
+        found.__dict__["daily_sentiment"] = daily_sentiment(self.articles())
         return found
 
     def update_fact(self, data: MarketData, run_time: dt.datetime) -> None:
@@ -112,6 +141,7 @@ class Warehouse:
             return False
         taken = self.take_in({name: source.table(name) for name in RAW_KEYS}, run_time)
         self.update_history(run_time)
+        self.update_articles(run_time)
         self.update_fact(self.data(source), run_time)
         self.log_run(run_time, taken)
         return True

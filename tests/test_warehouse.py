@@ -14,7 +14,7 @@ from quoteflow.catalog import MarketData
 from quoteflow.plans.contracts import FACT
 from quoteflow.plans.refresh import STEPS
 from quoteflow.plans.warehouse import Warehouse, fact_differences
-from quoteflow.sources.raw import SCHEMAS
+from quoteflow.sources.raw import RAW_KEYS, SCHEMAS
 from tests.compare import data_dir
 
 RUNS = (dt.datetime(2025, 12, 1, 6), dt.datetime(2025, 12, 15, 6))
@@ -71,6 +71,21 @@ def test_runs_take_in_what_is_new_and_rewrite_only_touched_months(spark, tmp_pat
     assert files(store.path) == second and store.last_run() == RUNS[1]
 
 
+def test_a_run_moves_the_text_of_new_articles_alone(spark, tmp_path):
+    store, hour = Warehouse(spark, str(tmp_path)), dt.timedelta(hours=1)
+    made_up = [("u", "0.1", RUNS[0] - hour), ("v", "0.3", RUNS[0] - hour), ("u", "0.2", RUNS[0] + hour)]
+    rows = [("AAAAA", url, json.dumps({"overall_sentiment_score": score}), "n", at) for url, score, at in made_up]
+    tables = {name: spark.createDataFrame(rows if name == "news_rows" else [], SCHEMAS[name]) for name in RAW_KEYS}
+    for run in RUNS[:2]:
+        taken = store.take_in(tables, run)
+        store.update_articles(run)
+        store.log_run(run, taken)
+    assert {r.url: r.overall_sentiment_score for r in store.articles().collect()} == {"u": 0.2, "v": 0.3}
+    lists = MarketData(spark, str(tmp_path), tables={name: tables["news_rows"] for name in ("watchlist", "sector_etfs")})
+    store.update_history(RUNS[1])
+    assert "record" not in store.data(lists).daily_sentiment._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_differences_between_facts(spark):
     rows = [("A", dt.date(2025, 1, k), 1.0 * k) for k in (1, 2, 3, 4)]
 
