@@ -37,7 +37,8 @@ def write_checked_fact(spark: SparkSession, fact: DataFrame, path: str, rules: M
     """
     checks = Observation("fact checks")
     write_fact(fact.observe(checks, *[F.count_if(bad).alias(name) for name, bad in rules.items()]), path)
-    report = [(name, checks.get.get(name, 0), "fail" if checks.get.get(name) else "pass") for name in rules]
+    counts = {} if read_fact(spark, path).isEmpty() else checks.get  # nothing may be counted where no row is written
+    report = [(name, counts.get(name, 0), "fail" if counts.get(name) else "pass") for name in rules]
     write_table(spark.createDataFrame(report, CHECKS).coalesce(1), f"{path}_checks")
 
 
