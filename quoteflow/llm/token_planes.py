@@ -16,9 +16,11 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -38,32 +40,50 @@ REMEMBERED = 1_000_000
 
 
 class WordTokens(dict):
-    """Ids of each word as bytes, remembered for about ``REMEMBERED`` words.
+    """Ids of each word as bytes, remembered for at most ``REMEMBERED`` words.
 
     For vocabularies that drop white space and case, the ids of a text are
-    those of its lower-case words one after another.  New words are encoded
-    together, with a special token between them that shows where each ends.
-    Words that may hold a special token keep their case, which decides that.
+    those of its lower-case words one after another.  A word of letters goes
+    straight to the vocabulary's merges, and a mark after it is looked up on its
+    own; any other word takes all steps of the tokenizer.  Words that may hold a
+    special token keep their case, which decides that.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        special = {t.content: k for k, t in self.tokenizer.get_added_tokens_decoder().items() if t.special}
-        self.marker, self.marker_id = next(iter(special.items()))
-        self.first_character = self.marker[:1].encode()
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def learn(self, words: set[bytes]) -> None:
-        plain = [word for word in words if self.first_character not in word]
-        for start in range(0, len(plain), 1000):
-            part = plain[start : start + 1000]
-            ids = self._ids(self.marker.join(word.decode() for word in part))
-            ends = 4 * np.flatnonzero(ids == self.marker_id)
-            raw = ids.tobytes()
-            self.update(zip(part, (raw[a:b] for a, b in zip([0, *(ends + 4).tolist()], [*ends.tolist(), len(raw)], strict=True)), strict=True))
-        self.update((word, self._ids(word.decode()).tobytes()) for word in words if self.first_character in word)
+        self.model = self.tokenizer.model
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if t.special]
+        self.first_character = special[0][:1].encode()
+        self.letters: dict[str, str | None] = {}
+        apart = [mark for mark in ".,;:!?" if len(self._pieces(f"a{mark}")) == 2]
+        self.marks = {mark: array("I", self.tokenizer.encode(mark, add_special_tokens=False).ids).tobytes() for mark in apart}
+
+    def _pieces(self, text: str) -> list[str]:
+        """What the merges work on, one piece after another."""
+        return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(text))]
+
+    def _spelt(self, word: str) -> str | None:
+        """A word of letters as one piece; none if a letter in it doesn't continue a piece."""
+        for letter in set(word).difference(self.letters):
+            pieces = self._pieces(f"a{letter}")
+            self.letters[letter] = pieces[0][1:] if len(pieces) == 1 and pieces[0][0] == "a" else None
+        spelt = list(map(self.letters.__getitem__, word))
+        return None if None in spelt else "".join(spelt)
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        stem = text[:-1] if text[-1] in self.marks else text
+        piece = self._spelt(stem) if stem.isalpha() and is_normalized("NFC", stem) else None
+        if piece is None:
+            ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        elif stem is text:
+            ids = array("I", [token.id for token in self.model.tokenize(piece)]).tobytes()
+        else:
+            ids = self[stem.encode()] + self.marks[text[-1]]
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[word] = ids
+        return ids
 
     def _split(self, text: bytes) -> list[bytes]:
         if self.first_character not in text:
@@ -72,14 +92,7 @@ class WordTokens(dict):
 
     def of(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each text."""
-        split = list(map(self._split, texts))
-        every = set().union(*split)
-        new = every.difference(self)
-        if len(self) + len(new) > REMEMBERED:
-            self.clear()
-            new = every
-        self.learn(new)
-        return (b"".join(map(self.__getitem__, words)) for words in split)
+        return (b"".join(map(self.__getitem__, self._split(text))) for text in texts)
 
 
 @lru_cache(maxsize=1)

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from quoteflow.llm.token_planes import pack_block, read_token_digests, tokenizer_file, unpack_block, write_tokens
+from quoteflow.llm.token_planes import WordTokens, pack_block, read_token_digests, tokenizer_file, unpack_block, write_tokens
 from quoteflow.session import shared_dir
 
 
@@ -38,6 +38,17 @@ def test_files_hold_what_the_tokenizer_gives_for_whole_texts(spark, documents, b
     assert [tuple(r) for r in got] == want
 
 
+def test_words_of_known_letters_need_only_the_merges():
+    tokens, whole = WordTokens(tokenizer_file()), Tokenizer.from_file(tokenizer_file())
+    # Made up for the test: letters that change in lower case, that combine, and marks behind them.
+    odd = "abcdefghijklmnopqrstuvwxyz éèß ΣΑΣ İ. İx; 각 각! \u1100\u1161\u11a8 e\u0301a. a.. a's. 's, 漢字。"
+    encode = lambda text: np.frombuffer(next(tokens.of([text.encode()])), "<u4").tolist()
+    assert encode(odd) == whole.encode(odd, add_special_tokens=False).ids
+    tokens.tokenizer = None
+    plain = "New words, déjè vèrßehen; with marks!"
+    assert encode(plain) == whole.encode(plain, add_special_tokens=False).ids
+
+
 def test_empty_table(spark, documents):
     path = f"{shared_dir(spark)}/{uuid.uuid4().hex}"
     write_tokens(documents([]), path, tokenizer_file())
