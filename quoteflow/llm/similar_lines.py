@@ -6,20 +6,26 @@ component stays.  Candidates come from min-hash bands: with 20 bands of six
 hashes a link at the threshold is in no bucket with a chance of about 0.2 %,
 and unrelated lines, which share common words, seldom meet.
 
-A line is first verified against the smallest line that it shares a bucket
-with, then against the smallest ones of its other buckets.  Lines of a
-bucket that are still in different components are compared with one another.  Lines are hashed and compared in Arrow batches inside the tasks;
-Spark deals out lines, buckets and pairs.  Equal lines are one node of the graph
-from the start, so a line that fills the corpus is combined in each task first.
+The lines of a bucket are first compared with its hub, the line that has most
+company in all its buckets, which unites most copies of one original.  Lines
+still in different components are then compared with one another.  Every pair
+is first held against bitmaps of the shingles: differing bits can't outnumber
+differing shingles, so this leaves out no pair that links, and few others are
+compared in full.  Lines are hashed and compared in Arrow batches inside the
+tasks; Spark deals out lines, buckets and pairs.  Equal lines are one node of
+the graph from the start, so a line that fills the corpus is combined in each
+task first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteflow.llm.components import connected_components
@@ -31,8 +37,9 @@ PERCENT = 80
 BANDS, BAND_HASHES = 20, 6
 #: Odd factors, each of which puts the shingles' hashes in another order.
 ORDERS = np.random.default_rng(7).integers(0, 2**31, BANDS * BAND_HASHES, np.uint32) * np.uint32(2) + np.uint32(1)
-#: Lines at the threshold differ in more than ``BITS_APART`` last bits of ``BITS`` min-hashes with a chance of 3 in a million.
-BITS, BITS_APART = 60, 18
+#: 64-bit words of a line's bitmap.
+WORDS = 16
+WORD_NAMES = [f"w{k}" for k in range(WORDS)]
 #: Lines that one task compares with the others of their bucket.
 BLOCK = 1_000
 #: Slices of a batch are small enough for a core's cache; a pair's number in its slice takes 14 bits.
@@ -72,12 +79,12 @@ def shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return shingle_hashes(codes, SHINGLE)[within[: len(codes) - SHINGLE + 1]], count
 
 
-def _min_hashes(lines: list[str], orders: np.ndarray = ORDERS) -> np.ndarray:
+def _min_hashes(lines: list[str]) -> np.ndarray:
     """The least hash of each line's shingles in each order, one row for each order."""
     hashes, count = shingles(lines)
     short = (hashes >> np.uint64(32)).astype(np.uint32)
     starts = np.cumsum(count) - count
-    return np.stack([np.minimum.reduceat(short * order, starts) for order in orders])
+    return np.stack([np.minimum.reduceat(short * order, starts) for order in ORDERS])
 
 
 def _bucket_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,15 +101,22 @@ def _bucket_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch([pa.array(key.view(np.int64)), part.column("node")], names=["key", "node"])
 
 
-def _last_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``node`` and ``bits``, one bit of each of its line's first min-hashes."""
+def _bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``node``, ``size`` (shingles, repeats counted) and the words of a bitmap in which each shingle sets one bit."""
     for batch in batches:
         for start, end in _slices(batch, "text"):
             part = batch.slice(start, end - start)
-            bits = np.zeros(end - start, np.int64)
-            for k, least in enumerate(_min_hashes(part.column("text").to_pylist(), ORDERS[:BITS])):
-                bits |= ((least >> np.uint32(16)) & np.uint32(1)).astype(np.int64) << k
-            yield pa.record_batch([part.column("node"), pa.array(bits)], names=["node", "bits"])
+            hashes, count = shingles(part.column("text").to_pylist())
+            bits = np.zeros((end - start, 64 * WORDS), bool)
+            bits[np.repeat(np.arange(end - start), count), hashes % np.uint64(64 * WORDS)] = True
+            words = np.packbits(bits, axis=1).view(np.int64)
+            yield pa.record_batch([part.column("node"), pa.array(count), *map(pa.array, words.T.copy())], names=["node", "size", *WORD_NAMES])
+
+
+def _may_link(a: str, b: str) -> Column:
+    """Whether two bitmaps differ in no more bits than the shingles of linked lines."""
+    apart = reduce(add, (F.bit_count(F.col(f"{a}.{word}").bitwiseXOR(F.col(f"{b}.{word}"))) for word in WORD_NAMES))
+    return apart * (100 + PERCENT) <= (F.col(f"{a}.size") + F.col(f"{b}.size")) * (100 - PERCENT)
 
 
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,29 +147,32 @@ def _placed(known: DataFrame, rows: DataFrame, node: str, component: str) -> Dat
     return rows.join(known.toDF(node, "_found"), node, "left").withColumn(component, F.coalesce("_found", node)).drop("_found")
 
 
-def _pairs_apart(met: DataFrame, known: DataFrame, texts: DataFrame) -> DataFrame:
+def _hub_pairs(met: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """Pairs of a bucket's hub and its other lines that may link."""
+    company = met.groupBy("node").agg(F.sum("members").alias("company"))
+    hub = F.max(F.struct("company", "node")).over(Window.partitionBy("key"))["node"]
+    pairs = met.join(company, "node").select("node", hub.alias("hub")).where("node != hub")
+    pairs = pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+    return pairs.join(bitmaps.toDF("b", "bits_b"), "b").join(bitmaps.toDF("a", "bits_a"), "a").where(_may_link("bits_a", "bits_b")).select("a", "b")
+
+
+def _pairs_apart(met: DataFrame, known: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """Pairs of lines that share a bucket, are in different components, and may link.
 
     A large bucket is dealt over tasks: each compares a block of its lines with all.
     """
     bucket = Window.partitionBy("key")
-    members = _placed(known, met.select("key", "node"), "node", "component")
     apart = (
-        members.select("*", F.min("component").over(bucket).alias("low"), F.max("component").over(bucket).alias("high"), F.count("*").over(bucket).alias("members"))
+        _placed(known, met, "node", "component")
+        .select("*", F.min("component").over(bucket).alias("low"), F.max("component").over(bucket).alias("high"))
         .where("low != high")
         .select("key", "node", "component", F.ceil(F.col("members") / BLOCK).alias("blocks"))
-        .join(texts.mapInArrow(_last_bits, "node long, bits long"), "node")
+        .join(bitmaps, "node")
     )
     one = apart.select("key", F.pmod("node", "blocks").alias("block"), F.col("node").alias("a"), F.col("component").alias("of_a"), F.col("bits").alias("bits_a"))
     block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")
     other = apart.select("key", block, F.col("node").alias("b"), F.col("component").alias("of_b"), F.col("bits").alias("bits_b"))
-    near = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= BITS_APART
-    return one.join(other, ["key", "block"]).where((F.col("of_a") < F.col("of_b")) & near).select("a", "b").distinct()
-
-
-def _joined(known: DataFrame, links: DataFrame) -> DataFrame:
-    """The components after more links."""
-    return connected_components(known.toDF("a", "b").union(links))
+    return one.join(other, ["key", "block"]).where((F.col("of_a") < F.col("of_b")) & _may_link("bits_a", "bits_b")).select("a", "b").distinct()
 
 
 def _components(lines: DataFrame, path: str) -> DataFrame:
@@ -166,16 +183,15 @@ def _components(lines: DataFrame, path: str) -> DataFrame:
         rows.write.option("compression", "zstd").parquet(f"{path}/{name}")
         return spark.read.schema(rows.schema).parquet(f"{path}/{name}")
 
+    bucket = Window.partitionBy("key")
     dealt = lines.select("node", "text").mapInArrow(_bucket_keys, "key long, node long")
-    met = dealt.select("key", "node", F.min("node").over(Window.partitionBy("key")).alias("hub")).where("node != hub")
-    met = stored(met.distinct(), "met")
-    wanted = met.select("node").union(met.select("hub")).distinct()
-    texts = stored(lines.select("node", "text").join(wanted, "node", "left_semi").distinct(), "texts")
-    first = met.groupBy("node").agg(F.min("hub").alias("a")).select("a", F.col("node").alias("b"))
-    known = connected_components(_links(first, texts))
-    apart = _placed(known, _placed(known, met.select("hub", "node").distinct(), "node", "of_a"), "hub", "of_b").where("of_a != of_b")
-    known = _joined(known, _links(apart.select(F.col("hub").alias("a"), F.col("node").alias("b")), texts))
-    return _joined(known, _links(_pairs_apart(met, known, texts), texts))
+    shared = dealt.select("*", F.min("node").over(bucket).alias("low"), F.max("node").over(bucket).alias("high")).where("low != high")
+    met = stored(shared.select("key", "node").distinct().select("*", F.count("*").over(bucket).alias("members")), "met")
+    texts = stored(lines.select("node", "text").join(met.select("node").distinct(), "node", "left_semi").distinct(), "texts")
+    words = texts.mapInArrow(_bitmaps, ", ".join(f"{name} long" for name in ["node", "size", *WORD_NAMES]))
+    bitmaps = stored(words.select("node", F.struct("size", *WORD_NAMES).alias("bits")), "bitmaps")
+    known = connected_components(_links(_hub_pairs(met, bitmaps), texts))
+    return connected_components(known.toDF("a", "b").union(_links(_pairs_apart(met, known, bitmaps), texts)))
 
 
 def find_repeated_lines(docs: DataFrame) -> DataFrame:

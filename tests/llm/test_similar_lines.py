@@ -53,6 +53,23 @@ def test_chains_within_one_bucket(documents, monkeypatch):
     assert {r.doc_id for r in found.where("n_repeated > 0").collect()} == set(range(1, len(chain)))
 
 
+def test_few_pairs_of_loose_copies_are_compared_in_full(documents, monkeypatch):
+    compared, links = [], similar_lines._links
+    monkeypatch.setattr(similar_lines, "_links", lambda pairs, texts: compared.append(pairs.count()) or links(pairs, texts))
+    rng = random.Random(9)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    text = "".join(rng.choices(letters, k=400))
+    copies = []
+    for _ in range(300):  # two of them share about half of their shingles
+        copy = list(text)
+        for place in rng.sample(range(400), 14):
+            copy[place] = rng.choice(letters).upper() + "-"
+        copies.append("".join(copy))
+    found = find_repeated_lines(documents(enumerate(copies)))
+    assert found.where("n_repeated > 0").count() == 0
+    assert sum(compared) < 10 * len(copies)
+
+
 def test_odd_rows(documents):
     rows = [(1, None), (2, ""), (3, " \n\t"), (4, "The same line"), (5, "x\nThe same line\nThe same line"), (None, "the SAME line ")]
     got = {r.doc_id: tuple(r)[1:] for r in find_repeated_lines(documents(rows)).collect()}
